@@ -35,7 +35,8 @@ def rows_of_duck(con, sql: str):
     return sorted((tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()), key=_key)
 
 
-def assert_same_rows(df: DataFrame, con, sql: str, columns: list[str] | None = None):
+def assert_same_rows(df: DataFrame, con, sql: str, columns: list[str] | None = None,
+                     rel_tol: float = 1e-9):
     if columns is not None:
         assert df.columns == columns, df.columns
     got = rows_of_spark(df)
@@ -45,6 +46,6 @@ def assert_same_rows(df: DataFrame, con, sql: str, columns: list[str] | None = N
         assert len(g) == len(w)
         for a, b in zip(g, w):
             if isinstance(a, float) and isinstance(b, float):
-                assert math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9), (g, w)
+                assert math.isclose(a, b, rel_tol=rel_tol, abs_tol=1e-9), (g, w)
             else:
                 assert a == b, (g, w)
