@@ -82,22 +82,22 @@ def ordinal_within_groups(df: DataFrame, keys: Sequence[str], order_by: Sequence
                   .sortWithinPartitions(*_cols(sort_cols)))
     pinned = laid_out.checkpoint(eager=True)
     mid = F.monotonically_increasing_id()
-    tagged = (pinned.withColumn("__mid", mid)
-                    .withColumn("__part", F.shiftright("__mid", _POSITION_BITS))
-                    .withColumn("__pos", F.col("__mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))))
-    spans = tagged.groupBy("__part", *_cols(keys)).agg(
-        F.count(F.lit(1)).alias("__n"), F.min("__pos").alias("__first"))
-    earlier = Window.partitionBy(*_cols(keys)).orderBy("__part").rowsBetween(
+    tagged = (pinned.withColumn("__ord_mid", mid)
+                    .withColumn("__ord_part", F.shiftright("__ord_mid", _POSITION_BITS))
+                    .withColumn("__ord_pos", F.col("__ord_mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))))
+    spans = tagged.groupBy("__ord_part", *_cols(keys)).agg(
+        F.count(F.lit(1)).alias("__ord_n"), F.min("__ord_pos").alias("__ord_first"))
+    earlier = Window.partitionBy(*_cols(keys)).orderBy("__ord_part").rowsBetween(
         Window.unboundedPreceding, -1)
-    spans = spans.withColumn("__before", F.coalesce(F.sum("__n").over(earlier), F.lit(0)))
-    spans = spans.select(F.col("__part").alias("__span_part"),
+    spans = spans.withColumn("__ord_before", F.coalesce(F.sum("__ord_n").over(earlier), F.lit(0)))
+    spans = spans.select(F.col("__ord_part").alias("__span_part"),
                          *[F.col(quote_name(k)).alias(f"__span_{i}") for i, k in enumerate(keys)],
-                         "__first", "__before")
-    cond = F.col("__part") == F.col("__span_part")
+                         "__ord_first", "__ord_before")
+    cond = F.col("__ord_part") == F.col("__span_part")
     for i, k in enumerate(keys):
         cond = cond & F.col(quote_name(k)).eqNullSafe(F.col(f"__span_{i}"))
     joined = tagged.join(spans, cond, "inner")
-    number = (F.col("__pos") - F.col("__first") + F.col("__before") + F.lit(start)).cast("bigint")
+    number = (F.col("__ord_pos") - F.col("__ord_first") + F.col("__ord_before") + F.lit(start)).cast("bigint")
     return joined.select(*[F.col(quote_name(c)) for c in df.columns], number.alias(out))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from pyspark.errors import AnalysisException
 
 from quarry.functions.columns import quote_name
 from quarry.session import work_dir
@@ -49,6 +50,16 @@ def read_declared(spark: SparkSession, tables_dir: str, table: str) -> DataFrame
     return scan_table(spark, f"{tables_dir.rstrip('/')}/{table}.parquet", declared_schema(table))
 
 
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing has been written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def stage_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Write ``df`` to ``path`` as Parquet and return a frame reading it back.
 
