@@ -146,30 +146,27 @@ def approx_quantiles(df: DataFrame, columns: Sequence[str] | None = None,
 def correlation_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Pearson correlation of every ordered pair, over pairwise-complete rows.
 
-    One scan computes the co-moments of each unordered pair; NULL when fewer
-    than two complete rows or a column is constant over them.
+    Each row is expanded in place into one (pair, x, y) entry per unordered
+    column pair, then a single grouped aggregate computes the co-moments
+    per pair. The expansion never crosses a shuffle: partial aggregation
+    reduces it to one row per pair and partition before the exchange.
+    NULL when fewer than two complete rows or a column is constant over them.
     """
     cols = list(columns or numeric_columns(df))
     values = {c: _present(df, c).cast("double") for c in cols}
-    aggs, pairs = [], []
-    for i, a in enumerate(cols):
-        for j in range(i, len(cols)):
-            b = cols[j]
-            y, x = values[b], values[a]
-            sxy, sxx, syy = (F.regr_sxy(y, x), F.regr_sxx(y, x), F.regr_syy(y, x))
-            denom = F.sqrt(sxx) * F.sqrt(syy)
-            aggs.append(F.when(F.regr_count(y, x) >= 2, F.try_divide(sxy, denom))
-                        .alias(f"__c{i}_{j}"))
-            pairs.append((a, b, f"__c{i}_{j}"))
-    wide = df.agg(*aggs)
-    rows = []
-    for a, b, name in pairs:
-        rows.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
-                             F.col(name).alias("correlation")))
-        if a != b:
-            rows.append(F.struct(F.lit(b).alias("column_a"), F.lit(a).alias("column_b"),
-                                 F.col(name).alias("correlation")))
-    return wide.select(_long_rows(rows))
+    pairs = [(a, cols[j]) for i, a in enumerate(cols) for j in range(i, len(cols))]
+    entries = [F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
+                        values[a].alias("x"), values[b].alias("y")) for a, b in pairs]
+    long = df.select(F.inline(F.array(*entries)))
+    y, x = F.col("y"), F.col("x")
+    stats = long.groupBy("column_a", "column_b").agg(
+        F.regr_count(y, x).alias("n"), F.regr_sxy(y, x).alias("sxy"),
+        F.regr_sxx(y, x).alias("sxx"), F.regr_syy(y, x).alias("syy"))
+    corr = F.when(F.col("n") >= 2, F.try_divide(F.col("sxy"), F.sqrt("sxx") * F.sqrt("syy")))
+    upper = stats.select("column_a", "column_b", corr.alias("correlation"))
+    lower = upper.where(F.col("column_a") != F.col("column_b")).select(
+        F.col("column_b").alias("column_a"), F.col("column_a").alias("column_b"), "correlation")
+    return upper.unionByName(lower)
 
 
 def box_statistics(df: DataFrame, columns: Sequence[str] | None = None, whisker: float = 1.5) -> DataFrame:

@@ -66,7 +66,7 @@ def stage_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     The returned frame's lineage starts at the written files, so later stages
     never recompute the inputs, and a lost executor only re-reads files.
     """
-    df.write.mode(mode).parquet(path)
+    df.write.mode(mode).option("compression", "zstd").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
