@@ -183,7 +183,9 @@ _TYPES = {c: ("string" if c in ("area_code", "area_name", "capital", "continent"
 
 
 def _present_sql(c: str) -> str:
-    return f"CASE WHEN NOT isnan({c}) THEN {c} END" if _TYPES[c] == "double" else c
+    # Tested through text: DuckDB folds isnan() away using Parquet statistics that omit NaN.
+    return (f"CASE WHEN lower(CAST({c} AS VARCHAR)) <> 'nan' THEN {c} END"
+            if _TYPES[c] == "double" else c)
 
 
 _LONG_SQL = " UNION ALL ".join(
@@ -238,7 +240,7 @@ GROUP BY f.column_name, f.q1, f.median, f.q3
 TOP_POPULATION_SHARE_SQL = """
 SELECT CAST(ROW_NUMBER() OVER (ORDER BY world_population_pct DESC, area_code) AS INTEGER) AS position,
        area_code, area_name, continent, pop_2022, world_population_pct
-FROM area_population WHERE world_population_pct IS NOT NULL AND NOT isnan(world_population_pct)
+FROM area_population WHERE lower(CAST(world_population_pct AS VARCHAR)) <> 'nan'
 ORDER BY world_population_pct DESC, area_code LIMIT 10
 """
 
@@ -267,7 +269,7 @@ SELECT * FROM area_population WHERE regexp_matches(continent, 'Oceania')
 
 _TREND_LONG_SQL = " UNION ALL ".join(
     f"SELECT area_code, CAST({c.split('_')[1]} AS DOUBLE) AS x, "
-    f"CASE WHEN {c} > 0 AND NOT isnan({c}) THEN ln({c}) END AS y FROM area_population"
+    f"CASE WHEN {c} > 0 AND lower(CAST({c} AS VARCHAR)) <> 'nan' THEN ln({c}) END AS y FROM area_population"
     for c in _NUMERIC[1:9])
 
 POPULATION_TREND_FIT_SQL = f"""

@@ -43,7 +43,7 @@ def test_approx_quartiles_within_rank_bound(spark, tables):
     got = pop.numeric_quartiles_approx(spark, tables).collect()
     for r in got:
         c = r.column_name
-        cond = f"{c} IS NOT NULL" + (f" AND NOT isnan({c})" if c != "rank" else "")
+        cond = f"{c} IS NOT NULL" + (f" AND lower(CAST({c} AS VARCHAR)) <> 'nan'" if c != "rank" else "")
         vals = sorted(v[0] for v in con.execute(f"SELECT {c} FROM area_population WHERE {cond}").fetchall())
         n = len(vals)
         for p, q in ((0.25, r.q1), (0.5, r.median), (0.75, r.q3)):
