@@ -49,3 +49,15 @@ def assert_same_rows(df: DataFrame, con, sql: str, columns: list[str] | None = N
                 assert math.isclose(a, b, rel_tol=rel_tol, abs_tol=1e-9), (g, w)
             else:
                 assert a == b, (g, w)
+
+
+def assert_frames_close(got: DataFrame, want: DataFrame, rel_tol: float = 1e-9):
+    """Order-insensitive equality of two Spark results, floats within ``rel_tol``."""
+    a, b = rows_of_spark(got), rows_of_spark(want)
+    assert len(a) == len(b), (len(a), len(b))
+    for g, w in zip(a, b):
+        for x, y in zip(g, w):
+            if isinstance(x, float) and isinstance(y, float):
+                assert math.isclose(x, y, rel_tol=rel_tol, abs_tol=1e-9), (g, w)
+            else:
+                assert x == y, (g, w)
