@@ -52,16 +52,23 @@ class Node:
 
 
 class _TreeBuilder(HTMLParser):
-    def __init__(self):
+    def __init__(self, until: str | None = None, closed: bool = True):
         super().__init__(convert_charrefs=True)
         self.root = Node("#document", -1)
         self.stack = [self.root]
         self.count = 0
+        self.until = until      # stop once the first element with this tag ...
+        self.closed = closed    # ... has closed (True) or merely opened (False)
+        self.target: Node | None = None
+        self.done = False
 
     def handle_starttag(self, tag, attrs):
         node = Node(tag, self.count)
         self.count += 1
         self.stack[-1].children.append(node)
+        if tag == self.until and self.target is None:
+            self.target = node
+            self.done = not self.closed
         if tag not in VOID_TAGS:
             self.stack.append(node)
 
@@ -73,6 +80,8 @@ class _TreeBuilder(HTMLParser):
     def handle_endtag(self, tag):
         for i in range(len(self.stack) - 1, 0, -1):
             if self.stack[i].tag == tag:
+                if self.target is not None and self.target in self.stack[i:]:
+                    self.done = True
                 del self.stack[i:]
                 return
 
@@ -80,10 +89,22 @@ class _TreeBuilder(HTMLParser):
         self.stack[-1].children.append(data)
 
 
-def parse_html(html: str) -> Node:
-    """The element tree of a page (tag names lower case)."""
-    builder = _TreeBuilder()
-    builder.feed(html)
+FEED_CHUNK = 8192
+
+
+def parse_html(html: str, until: str | None = None, closed: bool = True) -> Node:
+    """The element tree of a page (tag names lower case).
+
+    With ``until``, parsing stops (chunk by chunk) once the first element
+    with that tag has closed, or opened when ``closed`` is False; the tree
+    then holds everything up to that point, which is all a first-table
+    lookup needs.
+    """
+    builder = _TreeBuilder(until, closed)
+    for start in range(0, len(html), FEED_CHUNK):
+        builder.feed(html[start:start + FEED_CHUNK])
+        if builder.done:
+            return builder.root
     builder.close()
     return builder.root
 
@@ -94,7 +115,7 @@ def first_table_rows(html: str) -> tuple[list[str], list[list[str]]] | None:
     Headers: stripped text of every ``th`` in the table. Data rows: each
     ``tr`` after the table's first, as the stripped texts of its ``td`` cells.
     """
-    root = parse_html(html)
+    root = parse_html(html, until="table")
     table = next(root.iter(frozenset({"table"})), None)
     if table is None:
         return None
@@ -115,6 +136,20 @@ TABLE_STATUS_SCHEMA = "page_id bigint, has_table boolean"
 ELEMENT_TEXT_SCHEMA = "page_id bigint, position int, tag string, text string"
 
 
+def spread(pages: DataFrame) -> DataFrame:
+    """Give Python decoding at least one task per core.
+
+    Decoding costs milliseconds per page, so a table stored in a few large
+    files would otherwise be parsed by a few tasks. Inputs that already have
+    enough partitions are left alone (no shuffle).
+    """
+    spark = pages.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() >= cores:
+        return pages
+    return pages.repartition(cores)
+
+
 def table_rows(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:
     """First-table rows of every page; pages without a table give no rows."""
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -128,17 +163,18 @@ def table_rows(pages: DataFrame, id_col: str = "page_id", html_col: str = "html"
                 for n, cells in enumerate(rows, start=1):
                     out.append((page_id, n, headers, cells, len(cells) != len(headers)))
             yield pd.DataFrame(out, columns=["page_id", "row_no", "headers", "cells", "ragged"])
-    return pages.select(id_col, html_col).mapInPandas(extract, TABLE_ROWS_SCHEMA)
+    return spread(pages.select(id_col, html_col)).mapInPandas(extract, TABLE_ROWS_SCHEMA)
 
 
 def table_status(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:
     """Whether each page holds a table element outside script and style."""
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            flags = [isinstance(h, str) and next(parse_html(h).iter(frozenset({"table"})), None) is not None
-                     for h in batch[html_col]]
+            flags = [isinstance(h, str) and
+                     next(parse_html(h, until="table", closed=False).iter(frozenset({"table"})), None)
+                     is not None for h in batch[html_col]]
             yield pd.DataFrame({"page_id": batch[id_col], "has_table": flags})
-    return pages.select(id_col, html_col).mapInPandas(check, TABLE_STATUS_SCHEMA)
+    return spread(pages.select(id_col, html_col)).mapInPandas(check, TABLE_STATUS_SCHEMA)
 
 
 def element_text(pages: DataFrame, tags: list[str], id_col: str = "page_id",
@@ -155,4 +191,4 @@ def element_text(pages: DataFrame, tags: list[str], id_col: str = "page_id",
                 for pos, (tag, text) in enumerate(element_texts(html, wanted)):
                     out.append((page_id, pos, tag, text))
             yield pd.DataFrame(out, columns=["page_id", "position", "tag", "text"])
-    return pages.select(id_col, html_col).mapInPandas(extract, ELEMENT_TEXT_SCHEMA)
+    return spread(pages.select(id_col, html_col)).mapInPandas(extract, ELEMENT_TEXT_SCHEMA)
