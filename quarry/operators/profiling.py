@@ -112,15 +112,28 @@ def exact_quantiles(long: DataFrame, probabilities: Sequence[float], key: str =
     return out
 
 
-def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Count, mean, sample deviation, min, quartiles and max per numeric column."""
+def quartiles(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Exact (column_name, q1, median, q3) per numeric column, NULL and NaN ignored."""
+    cols = list(columns or numeric_columns(df))
+    return exact_quantiles(to_long(df, cols), [0.25, 0.5, 0.75], names=["q1", "median", "q3"])
+
+
+def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None,
+                     quartile_table: DataFrame | None = None) -> DataFrame:
+    """Count, mean, sample deviation, min, quartiles and max per numeric column.
+
+    ``quartile_table`` (from ``quartiles``) lets several reports share one
+    exact-quantile computation.
+    """
     cols = list(columns or numeric_columns(df))
     long = to_long(df, cols)
     stats = long.groupBy("column_name").agg(
         F.count("value").alias("count"), F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
         F.max("value").alias("max"))
-    quart = exact_quantiles(long, [0.25, 0.5, 0.75], names=["q25", "q50", "q75"])
+    quart = (quartile_table if quartile_table is not None else quartiles(df, cols)).select(
+        "column_name", F.col("q1").alias("q25"), F.col("median").alias("q50"),
+        F.col("q3").alias("q75"))
     names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
     full = names.join(stats, "column_name", "left").join(quart, "column_name", "left")
     return full.select("column_name", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
@@ -146,34 +159,40 @@ def approx_quantiles(df: DataFrame, columns: Sequence[str] | None = None,
 def correlation_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Pearson correlation of every ordered pair, over pairwise-complete rows.
 
-    Each row is expanded in place into one (pair, x, y) entry per unordered
-    column pair, then a single grouped aggregate computes the co-moments
-    per pair. The expansion never crosses a shuffle: partial aggregation
+    Each row is expanded in place into one (pair index, x, y) entry per
+    unordered column pair, then a single grouped aggregate computes the
+    co-moments per pair. The expansion never crosses a shuffle: partial aggregation
     reduces it to one row per pair and partition before the exchange.
     NULL when fewer than two complete rows or a column is constant over them.
     """
     cols = list(columns or numeric_columns(df))
-    values = {c: _present(df, c).cast("double") for c in cols}
-    pairs = [(a, cols[j]) for i, a in enumerate(cols) for j in range(i, len(cols))]
-    entries = [F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
-                        values[a].alias("x"), values[b].alias("y")) for a, b in pairs]
-    long = df.select(F.inline(F.array(*entries)))
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    names = F.array(*[F.lit(c) for c in cols])
+    first = F.array(*[F.lit(i + 1) for i, _ in pairs])
+    second = F.array(*[F.lit(j + 1) for _, j in pairs])
+    rows = df.select(F.array(*[_present(df, c).cast("double") for c in cols]).alias("v"),
+                     F.explode(F.sequence(F.lit(1), F.lit(len(pairs)))).alias("p"))
+    long = rows.select(F.col("p"), F.element_at("v", F.element_at(first, F.col("p"))).alias("x"),
+                       F.element_at("v", F.element_at(second, F.col("p"))).alias("y"))
     y, x = F.col("y"), F.col("x")
-    stats = long.groupBy("column_a", "column_b").agg(
+    stats = long.groupBy("p").agg(
         F.regr_count(y, x).alias("n"), F.regr_sxy(y, x).alias("sxy"),
         F.regr_sxx(y, x).alias("sxx"), F.regr_syy(y, x).alias("syy"))
     corr = F.when(F.col("n") >= 2, F.try_divide(F.col("sxy"), F.sqrt("sxx") * F.sqrt("syy")))
-    upper = stats.select("column_a", "column_b", corr.alias("correlation"))
+    upper = stats.select(F.element_at(names, F.element_at(first, F.col("p"))).alias("column_a"),
+                         F.element_at(names, F.element_at(second, F.col("p"))).alias("column_b"),
+                         corr.alias("correlation"))
     lower = upper.where(F.col("column_a") != F.col("column_b")).select(
         F.col("column_b").alias("column_a"), F.col("column_a").alias("column_b"), "correlation")
     return upper.unionByName(lower)
 
 
-def box_statistics(df: DataFrame, columns: Sequence[str] | None = None, whisker: float = 1.5) -> DataFrame:
+def box_statistics(df: DataFrame, columns: Sequence[str] | None = None, whisker: float = 1.5,
+                   quartile_table: DataFrame | None = None) -> DataFrame:
     """Quartiles, whiskers (furthest values within ``whisker`` IQR) and outlier counts."""
     cols = list(columns or numeric_columns(df))
     long = to_long(df, cols)
-    quart = exact_quantiles(long, [0.25, 0.5, 0.75], names=["q1", "median", "q3"])
+    quart = quartile_table if quartile_table is not None else quartiles(df, cols)
     fences = quart.select("column_name", "q1", "median", "q3",
                           (F.col("q3") - F.col("q1")).alias("iqr"))
     fences = fences.withColumns({"__lo": F.col("q1") - F.lit(whisker) * F.col("iqr"),
@@ -191,11 +210,11 @@ def box_statistics(df: DataFrame, columns: Sequence[str] | None = None, whisker:
                        F.coalesce("outliers", F.lit(0)).cast("bigint").alias("outliers"))
 
 
-def profile_table(df: DataFrame) -> DataFrame:
+def profile_table(df: DataFrame, quartile_table: DataFrame | None = None) -> DataFrame:
     """One row per column: counts, distinct values and summary statistics."""
     base = column_profile(df)
     distinct = distinct_counts(df)
-    numeric = describe_numeric(df).select(
+    numeric = describe_numeric(df, quartile_table=quartile_table).select(
         "column_name", "mean", "std", "min", F.col("q25").alias("q1"),
         F.col("q50").alias("median"), F.col("q75").alias("q3"), "max")
     full = base.join(distinct, "column_name").join(numeric, "column_name", "left")

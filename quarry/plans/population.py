@@ -13,7 +13,7 @@ from quarry.operators.reshape import pivot_labels
 from quarry.session import work_dir
 from quarry.sources.csv import read_csv
 from quarry.sources.schemas import AREA_POPULATION
-from quarry.sources.tables import read_declared
+from quarry.sources.tables import read_declared, stage_table
 
 # The census-year population columns sit at zero-based positions 5 to 12.
 YEAR_COLUMNS = slice(5, 13)
@@ -166,8 +166,10 @@ def population_profile(spark: SparkSession, tables_dir: str, out_dir: str | None
     target = out_dir or work_dir(spark, "population_profile")
     profiling.correlation_matrix(areas).write.mode("overwrite").parquet(f"{target}/correlation")
     continent_means(areas).write.mode("overwrite").parquet(f"{target}/continent_means")
-    profiling.box_statistics(areas).write.mode("overwrite").parquet(f"{target}/box_statistics")
-    profile = profiling.profile_table(areas)
+    quart = stage_table(profiling.quartiles(areas), f"{target}/quartiles")
+    profiling.box_statistics(areas, quartile_table=quart).write.mode("overwrite").parquet(
+        f"{target}/box_statistics")
+    profile = profiling.profile_table(areas, quartile_table=quart)
     profile.write.mode("overwrite").parquet(f"{target}/profile")
     return spark.read.parquet(f"{target}/profile")
 

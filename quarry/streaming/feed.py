@@ -65,7 +65,6 @@ def feed_batch(store: str):
         rows = read_epochs(spark, f"{store}/history", up_to=epoch).where(F.col("epoch") == epoch)
         write_epoch(mean_partials(rows), f"{store}/mean_partials", epoch)
         write_epoch(bar_partials(rows), f"{store}/bar_partials", epoch)
-        write_epoch(event_time_high_water(rows), f"{store}/event_time", epoch)
     return process
 
 
@@ -101,18 +100,16 @@ def merge_bars(partials: DataFrame) -> DataFrame:
                          F.sum("samples").alias("samples")))
 
 
-def event_time_high_water(rows: DataFrame) -> DataFrame:
-    return rows.agg(F.max("snapshot_time").alias("max_snapshot_time"))
-
-
 def closed_bars(spark: SparkSession, store: str) -> DataFrame:
     """Bars of hours that can no longer change: ended before the watermark.
 
     The watermark is the latest snapshot time seen minus the allowed
     lateness; responses requested earlier than that are no longer expected.
     """
-    high_water = read_epochs(spark, f"{store}/event_time").agg(F.max("max_snapshot_time")).first()[0]
-    bars = merge_bars(read_epochs(spark, f"{store}/bar_partials"))
+    partials = read_epochs(spark, f"{store}/bar_partials")
+    # The latest snapshot time seen is the largest closing key of any partial bar.
+    high_water = partials.agg(F.max(F.col("close_key").getField("snapshot_time"))).first()[0]
+    bars = merge_bars(partials)
     if high_water is None:
         return bars.limit(0)
     limit = F.lit(high_water).cast("timestamp") - F.expr(f"INTERVAL {BAR_LATENESS}")
