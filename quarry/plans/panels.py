@@ -6,7 +6,7 @@ Inputs are two daily panels keyed by (location, date): ``case_reports`` and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.numbers import percentage
@@ -47,6 +47,35 @@ def running_coverage(joined: DataFrame) -> DataFrame:
         percentage("rolling_people_vaccinated", "population").alias("percent_population_vaccinated"))
 
 
+def coverage_from_panels(cases: DataFrame, vaccinations: DataFrame) -> DataFrame:
+    """Running coverage computed without joining the raw panels twice.
+
+    Every case row of a (location, date) pairs with every vaccination row of
+    that key, so the key adds ``sum(new_vaccinations) * count(case rows)`` to
+    the running total. Both factors are partial aggregates of one side, the
+    cumulative window runs over one row per (location, date), and the result
+    joins back to the row-level join on that key. A location holding a large
+    share of the rows never becomes a single window task.
+    """
+    c = cases.where(F.col("continent").isNotNull()).select("continent", "location", "date",
+                                                           "population")
+    v = vaccinations.select("location", "date",
+                            parse_integer_text("new_vaccinations").alias("new_vaccinations"))
+    rows = c.join(v, ["location", "date"], "inner")
+    case_days = c.groupBy("location", "date").agg(F.count(F.lit(1)).alias("case_rows"))
+    vacc_days = v.groupBy("location", "date").agg(F.sum("new_vaccinations").alias("day_sum"))
+    days = case_days.join(vacc_days, ["location", "date"]).select(
+        "location", "date", (F.col("day_sum") * F.col("case_rows")).alias("step"))
+    window = (Window.partitionBy("location").orderBy("date")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    totals = days.select("location", "date",
+                         F.sum("step").over(window).alias("rolling_people_vaccinated"))
+    with_total = rows.join(totals, ["location", "date"], "left")
+    return with_total.select(
+        *COVERAGE_COLUMNS[:-1],
+        percentage("rolling_people_vaccinated", "population").alias("percent_population_vaccinated"))
+
+
 def vaccination_running_coverage(spark: SparkSession, tables_dir: str,
                                  staged_path: str | None = None) -> DataFrame:
     """Flagship: running vaccination coverage per location and date.
@@ -56,7 +85,7 @@ def vaccination_running_coverage(spark: SparkSession, tables_dir: str,
     """
     cases = read_declared(spark, tables_dir, "case_reports")
     vaccinations = read_declared(spark, tables_dir, "vaccination_reports")
-    coverage = running_coverage(join_panels(cases, vaccinations))
+    coverage = coverage_from_panels(cases, vaccinations)
     staged = stage_typed_table(coverage, COVERAGE_VIEW + "_staged", COVERAGE_STAGED_TYPES,
                                path=staged_path)
     view = staged.select(
@@ -72,8 +101,7 @@ def latest_vaccination_coverage(spark: SparkSession, tables_dir: str) -> DataFra
     """Each location's coverage on its latest date, ranked by share."""
     cases = read_declared(spark, tables_dir, "case_reports")
     vaccinations = read_declared(spark, tables_dir, "vaccination_reports")
-    coverage = running_coverage(join_panels(cases, vaccinations))
-    return rank_latest_coverage(coverage)
+    return rank_latest_coverage(coverage_from_panels(cases, vaccinations))
 
 
 def rank_latest_coverage(coverage: DataFrame) -> DataFrame:
