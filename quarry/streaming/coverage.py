@@ -31,8 +31,10 @@ def coverage_batch(cases: DataFrame, store: str, buckets: int = DEFAULT_BUCKETS)
         spark = batch.sparkSession
         joined = join_panels(cases, batch).withColumn("bucket", _bucket(buckets))
         write_epoch(joined, f"{store}/joined", epoch)
-        # At most ``buckets`` small integers reach the driver.
-        touched = [r.bucket for r in joined.select("bucket").distinct().collect()]
+        # At most ``buckets`` small integers reach the driver; read back the stored rows
+        # rather than joining the batch again.
+        stored = read_epochs(spark, f"{store}/joined", up_to=epoch).where(F.col("epoch") == epoch)
+        touched = [r.bucket for r in stored.select("bucket").distinct().collect()]
         if not touched:
             return
         rows = read_epochs(spark, f"{store}/joined", up_to=epoch).where(F.col("bucket").isin(touched))

@@ -44,27 +44,34 @@ def feed_batch(store: str):
     """The ``foreachBatch`` function maintaining every feed table under ``store``."""
     def process(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        checked = _first_rules(batch)
-        usable = checked.where(F.col("reason").isNull())
-        earliest = usable.groupBy("poll_no", "page_start").agg(
-            F.min(F.struct("landed_at", "response_id")).getField("response_id").alias("winner"))
-        candidates = usable.join(earliest, ["poll_no", "page_start"])
-        winners = candidates.where(F.col("response_id") == F.col("winner")).drop("winner")
-        seen = read_epochs(spark, f"{store}/keys", before=epoch)
-        if seen is not None:
-            winners = winners.join(seen.select("poll_no", "page_start"), ["poll_no", "page_start"],
-                                   "left_anti")
-        accepted = winners.select(*batch.columns)
-        rejected = (checked.where(F.col("reason").isNotNull())
-                    .unionByName(usable.join(accepted.select("response_id"), "response_id", "left_anti")
-                                 .withColumn("reason", F.lit("duplicate"))))
-        write_epoch(rejected, f"{store}/quarantine", epoch)
-        write_epoch(accepted.select("poll_no", "page_start", "response_id"), f"{store}/keys", epoch)
-        write_epoch(flatten_responses(accepted).select(*HISTORY_STREAM_COLUMNS),
-                    f"{store}/history", epoch)
-        rows = read_epochs(spark, f"{store}/history", up_to=epoch).where(F.col("epoch") == epoch)
-        write_epoch(mean_partials(rows), f"{store}/mean_partials", epoch)
-        write_epoch(bar_partials(rows), f"{store}/bar_partials", epoch)
+        # The batch feeds several writes; keep it (and its flattened rows) in memory
+        # for the duration of the epoch. Lost blocks are recomputed from the files.
+        checked = _first_rules(batch).persist()
+        try:
+            usable = checked.where(F.col("reason").isNull())
+            earliest = usable.groupBy("poll_no", "page_start").agg(
+                F.min(F.struct("landed_at", "response_id")).getField("response_id").alias("winner"))
+            candidates = usable.join(earliest, ["poll_no", "page_start"])
+            winners = candidates.where(F.col("response_id") == F.col("winner")).drop("winner")
+            seen = read_epochs(spark, f"{store}/keys", before=epoch)
+            if seen is not None:
+                winners = winners.join(seen.select("poll_no", "page_start"),
+                                       ["poll_no", "page_start"], "left_anti")
+            accepted = winners.select(*batch.columns).persist()
+            rejected = (checked.where(F.col("reason").isNotNull())
+                        .unionByName(usable.join(accepted.select("response_id"), "response_id",
+                                                 "left_anti")
+                                     .withColumn("reason", F.lit("duplicate"))))
+            write_epoch(rejected, f"{store}/quarantine", epoch)
+            write_epoch(accepted.select("poll_no", "page_start", "response_id"), f"{store}/keys", epoch)
+            rows = flatten_responses(accepted).select(*HISTORY_STREAM_COLUMNS).persist()
+            write_epoch(rows, f"{store}/history", epoch)
+            write_epoch(mean_partials(rows), f"{store}/mean_partials", epoch)
+            write_epoch(bar_partials(rows), f"{store}/bar_partials", epoch)
+            rows.unpersist()
+            accepted.unpersist()
+        finally:
+            checked.unpersist()
     return process
 
 
