@@ -91,7 +91,9 @@ def merge_means(partials: DataFrame) -> DataFrame:
 
 def bar_partials(rows: DataFrame) -> DataFrame:
     order = F.struct("snapshot_time", "response_id")
-    return (rows.withColumn("hour_start", F.date_trunc("hour", "snapshot_time"))
+    # UTC hour from epoch seconds, so the bars do not depend on the session time zone.
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("snapshot_time") / F.lit(3600)) * F.lit(3600))
+    return (rows.withColumn("hour_start", hour)
                 .groupBy("name", "hour_start")
                 .agg(F.min_by("quote_usd_price", order).alias("open"), F.min(order).alias("open_key"),
                      F.max_by("quote_usd_price", order).alias("close"), F.max(order).alias("close_key"),
