@@ -68,6 +68,7 @@ def feed_batch(store: str):
             write_epoch(rows, f"{store}/history", epoch)
             write_epoch(mean_partials(rows), f"{store}/mean_partials", epoch)
             write_epoch(bar_partials(rows), f"{store}/bar_partials", epoch)
+            emit_closed_hours(spark, store, epoch)
             rows.unpersist()
             accepted.unpersist()
         finally:
@@ -109,20 +110,42 @@ def merge_bars(partials: DataFrame) -> DataFrame:
                          F.sum("samples").alias("samples")))
 
 
-def closed_bars(spark: SparkSession, store: str) -> DataFrame:
-    """Bars of hours that can no longer change: ended before the watermark.
+def _high_water(partials: DataFrame | None):
+    if partials is None:
+        return None
+    return partials.agg(F.max(F.col("close_key").getField("snapshot_time"))).first()[0]
+
+
+def emit_closed_hours(spark: SparkSession, store: str, epoch: int) -> None:
+    """Append the bars of hours that closed during this epoch, each hour once.
 
-    The watermark is the latest snapshot time seen minus the allowed
-    lateness; responses requested earlier than that are no longer expected.
+    An hour closes when it ends at or before the watermark (latest snapshot
+    time seen minus the allowed lateness). Hours between the previous and the
+    new watermark are merged from their partials and written under this
+    epoch; a replayed epoch rewrites the same folder.
     """
-    partials = read_epochs(spark, f"{store}/bar_partials")
-    # The latest snapshot time seen is the largest closing key of any partial bar.
-    high_water = partials.agg(F.max(F.col("close_key").getField("snapshot_time"))).first()[0]
-    bars = merge_bars(partials)
-    if high_water is None:
-        return bars.limit(0)
-    limit = F.lit(high_water).cast("timestamp") - F.expr(f"INTERVAL {BAR_LATENESS}")
-    return bars.where(F.col("hour_start") + F.expr("INTERVAL 1 HOUR") <= limit)
+    lateness = F.expr(f"INTERVAL {BAR_LATENESS}")
+    before = _high_water(read_epochs(spark, f"{store}/bar_partials", before=epoch))
+    upto = read_epochs(spark, f"{store}/bar_partials", up_to=epoch)
+    now = _high_water(upto)
+    if now is None:
+        return
+    hour_end = F.col("hour_start") + F.expr("INTERVAL 1 HOUR")
+    closing = hour_end <= F.lit(now).cast("timestamp") - lateness
+    if before is not None:
+        closing = closing & (hour_end > F.lit(before).cast("timestamp") - lateness)
+    closed = merge_bars(upto.where(closing))
+    write_epoch(closed.select("name", "hour_start", "open", "high", "low", "close", "samples"),
+                f"{store}/closed_bars", epoch)
+
+
+def closed_bars(spark: SparkSession, store: str) -> DataFrame:
+    """Bars emitted so far for hours that can no longer change."""
+    emitted = read_epochs(spark, f"{store}/closed_bars")
+    if emitted is None:
+        return spark.createDataFrame([], "name string, hour_start timestamp, open double, high double, "
+                                         "low double, close double, samples long")
+    return emitted.drop("epoch")
 
 
 def start_feed_stream(spark: SparkSession, landing_dir: str, store: str, checkpoint: str,

@@ -38,5 +38,8 @@ def test_feed_streams_equal_batch_after_restart(spark, tables, tmp_path):
     _same(feed.running_means(spark, store), means)
     bars = feed.hourly_bars(spark, store)
     assert bars.agg(F.sum("samples")).first()[0] == history.count()
+    # Each closed hour is emitted once, with its final values.
     closed = feed.closed_bars(spark, store)
-    assert closed.count() <= bars.count()
+    assert closed.count() == closed.select("name", "hour_start").distinct().count()
+    assert closed.count() > 0
+    _same(closed, bars.join(closed.select("name", "hour_start"), ["name", "hour_start"], "left_semi"))
