@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.reshape import promote_header
 from quarry.session import work_dir
 from quarry.sources.csv import read_csv, write_csv
 from quarry.sources.fetch import fetch_urls
@@ -55,8 +56,9 @@ def export_table_csv(rows: DataFrame, folder: str) -> list[tuple[str, list[str]]
     for i, headers in enumerate(sorted(header_sets)):
         names = _unique_names(["page_id", "row_no"] + list(headers))
         part = good.where(F.col("headers") == F.array(*[F.lit(h) for h in headers]))
-        table = part.select(F.col("page_id").cast("string"), F.col("row_no").cast("string"),
-                            *[F.col("cells").getItem(j) for j in range(len(headers))]).toDF(*names)
+        ids = part.select(F.col("page_id").cast("string").alias(names[0]),
+                          F.col("row_no").cast("string").alias(names[1]), "cells")
+        table = promote_header(ids, names[2:], keep=names[:2])
         target = f"{folder}/table-{i:04d}"
         write_csv(table, target, quote_all=True)
         exports.append((target, names))
