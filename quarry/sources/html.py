@@ -16,6 +16,8 @@ from html.parser import HTMLParser
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from quarry.sources.tables import spread
+
 VOID_TAGS = frozenset({"area", "base", "br", "col", "embed", "hr", "img", "input", "link",
                        "meta", "param", "source", "track", "wbr"})
 
@@ -136,20 +138,6 @@ TABLE_STATUS_SCHEMA = "page_id bigint, has_table boolean"
 ELEMENT_TEXT_SCHEMA = "page_id bigint, position int, tag string, text string"
 
 
-def spread(pages: DataFrame) -> DataFrame:
-    """Give Python decoding at least one task per core.
-
-    Decoding costs milliseconds per page, so a table stored in a few large
-    files would otherwise be parsed by a few tasks. Inputs that already have
-    enough partitions are left alone (no shuffle).
-    """
-    spark = pages.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() >= cores:
-        return pages
-    return pages.repartition(cores)
-
-
 def table_rows(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:
     """First-table rows of every page; pages without a table give no rows."""
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -60,6 +60,19 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give per-row decoding work (HTML, JSON bodies) at least one task per core.
+
+    Decoding costs far more per row than a scan, so a table stored in a few
+    large files would otherwise be decoded by a few tasks. Inputs that
+    already have enough partitions are left alone (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def stage_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Write ``df`` to ``path`` as Parquet and return a frame reading it back.
 
