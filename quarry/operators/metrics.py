@@ -41,11 +41,10 @@ def running_total(df: DataFrame, partition_by: str | Sequence[str], order_by: st
                .agg(F.sum(quote_name(value)).alias("__step_sum")))
     window = (Window.partitionBy(*[quote_name(k) for k in keys]).orderBy(quote_name(order_by))
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    totals = daily.select(*[F.col(quote_name(c)).alias(f"__k{i}") for i, c in enumerate(group_cols)],
+    totals = daily.select(*[quote_name(c) for c in group_cols],
                           F.sum("__step_sum").over(window).alias(out))
-    renamed = totals.toDF(*group_cols, out)
     left = df.alias("rows")
-    right = renamed.alias("totals")
+    right = totals.alias("totals")
     cond = _null_safe_on(left, right, group_cols)
     return left.join(right, cond, "left").select(*[left[quote_name(c)] for c in df.columns],
                                                  right[quote_name(out)])
