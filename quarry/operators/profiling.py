@@ -101,8 +101,9 @@ def exact_quantiles(long: DataFrame, probabilities: Sequence[float], key: str =
     ranks = wanted.select(key, F.explode(F.array_distinct(F.array("__lo", "__hi"))).alias("__rank"))
     ranks = ranks.distinct()
     numbered = ordinal_within_groups(long.select(key, value), [key], [value], "__rank", start=0)
-    # The rank table has at most 2 * probabilities rows per key: a bounded broadcast.
-    picked = numbered.join(F.broadcast(ranks), [key, "__rank"], "inner")
+    # The rank table has at most 2 * probabilities rows per group; with many groups it is
+    # not small, so the join strategy is left to adaptive execution's measured sizes.
+    picked = numbered.join(ranks, [key, "__rank"], "inner")
     lo = picked.select(key, F.col("__rank").alias("__lo"), F.col(value).alias("__vlo"))
     hi = picked.select(key, F.col("__rank").alias("__hi"), F.col(value).alias("__vhi"))
     interp = (wanted.join(lo, [key, "__lo"]).join(hi, [key, "__hi"])
