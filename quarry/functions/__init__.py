@@ -1,4 +1,4 @@
-"""Column -> Column transforms, all native Spark expressions."""
+"""Column -> Column transforms: native Spark expressions, plus a pandas-UDF wrapper for caller code."""
 
 from quarry.functions.columns import as_column, quote_name
 from quarry.functions.dates import parse_date, stamp_time, utc_date, week_start
