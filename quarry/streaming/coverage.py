@@ -1,19 +1,27 @@
 """Running vaccination coverage kept current as vaccination reports stream in.
 
 Vaccination reports arrive as files in any order; the case panel is static.
-Each micro-batch joins its reports to the case panel and stores the joined
-rows under its epoch. Coverage is then recomputed only for the location
-buckets the batch touched (a hash of the location), and those bucket
-partitions of the output table are overwritten. Late rows for an early date
-therefore still update the later running totals of their location.
+Each micro-batch:
+
+1. joins its reports to the case panel and stores the joined rows under its
+   epoch (the row-level part of the output, written once);
+2. stores per-(location, date) step partials: the batch's contribution to
+   that day's running-total step;
+3. recomputes the running totals, one row per (location, date), for the
+   location buckets the batch touched and overwrites those bucket partitions.
+
+The output joins the stored rows to the current totals, so a late row for an
+early date updates every later total of its location while each batch only
+rewrites the small per-day totals, never the row-level history.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.plans.panels import COVERAGE_COLUMNS, join_panels, running_coverage
+from quarry.functions.numbers import percentage
+from quarry.plans.panels import COVERAGE_COLUMNS, join_panels
 from quarry.sources.schemas import VACCINATION_REPORTS
 from quarry.sources.tables import read_declared, read_if_exists
 from quarry.streaming.epochs import read_epochs, run_to_end, write_epoch
@@ -26,21 +34,28 @@ def _bucket(buckets: int):
 
 
 def coverage_batch(cases: DataFrame, store: str, buckets: int = DEFAULT_BUCKETS):
-    """The ``foreachBatch`` function: store joined rows, refresh touched buckets."""
+    """The ``foreachBatch`` function: store rows and steps, refresh touched totals."""
     def process(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         joined = join_panels(cases, batch).withColumn("bucket", _bucket(buckets))
         write_epoch(joined, f"{store}/joined", epoch)
-        # At most ``buckets`` small integers reach the driver; read back the stored rows
-        # rather than joining the batch again.
-        stored = read_epochs(spark, f"{store}/joined", up_to=epoch).where(F.col("epoch") == epoch)
-        touched = [r.bucket for r in stored.select("bucket").distinct().collect()]
+        rows = read_epochs(spark, f"{store}/joined", up_to=epoch).where(F.col("epoch") == epoch)
+        steps = rows.groupBy("bucket", "location", "date").agg(
+            F.sum("new_vaccinations").alias("step"))
+        write_epoch(steps, f"{store}/steps", epoch)
+        # At most ``buckets`` small integers reach the driver.
+        touched = [r.bucket for r in steps.select("bucket").distinct().collect()]
         if not touched:
             return
-        rows = read_epochs(spark, f"{store}/joined", up_to=epoch).where(F.col("bucket").isin(touched))
-        refreshed = running_coverage(rows.drop("epoch")).withColumn("bucket", _bucket(buckets))
-        (refreshed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                  .partitionBy("bucket").parquet(f"{store}/coverage"))
+        days = (read_epochs(spark, f"{store}/steps", up_to=epoch)
+                .where(F.col("bucket").isin(touched))
+                .groupBy("bucket", "location", "date").agg(F.sum("step").alias("step")))
+        window = (Window.partitionBy("location").orderBy("date")
+                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        totals = days.select("bucket", "location", "date",
+                             F.sum("step").over(window).alias("rolling_people_vaccinated"))
+        (totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+               .partitionBy("bucket").parquet(f"{store}/totals"))
     return process
 
 
@@ -59,14 +74,19 @@ def start_coverage_stream(spark: SparkSession, landing_dir: str, tables_dir: str
 
 
 def coverage_table(spark: SparkSession, store: str) -> DataFrame:
-    """Current content of the coverage output table."""
-    out = read_if_exists(spark, f"{store}/coverage")
-    if out is None:
+    """Current coverage: every stored joined row with its location's running total."""
+    rows = read_epochs(spark, f"{store}/joined")
+    totals = read_if_exists(spark, f"{store}/totals")
+    if rows is None or totals is None:
         return spark.createDataFrame([], "continent string, location string, date date, "
                                          "population bigint, new_vaccinations bigint, "
                                          "rolling_people_vaccinated bigint, "
                                          "percent_population_vaccinated double")
-    return out.select(*COVERAGE_COLUMNS)
+    current = rows.drop("epoch").join(totals.select("location", "date", "rolling_people_vaccinated"),
+                                      ["location", "date"], "left")
+    return current.select(
+        *COVERAGE_COLUMNS[:-1],
+        percentage("rolling_people_vaccinated", "population").alias("percent_population_vaccinated"))
 
 
 def run_coverage_stream(spark: SparkSession, landing_dir: str, tables_dir: str, store: str,
