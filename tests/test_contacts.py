@@ -2,7 +2,6 @@ import io
 import zipfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from quarry.plans import contacts
 from tests.compare import assert_same_rows
