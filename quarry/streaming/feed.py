@@ -110,12 +110,6 @@ def merge_bars(partials: DataFrame) -> DataFrame:
                          F.sum("samples").alias("samples")))
 
 
-def _high_water(partials: DataFrame | None):
-    if partials is None:
-        return None
-    return partials.agg(F.max(F.col("close_key").getField("snapshot_time"))).first()[0]
-
-
 def emit_closed_hours(spark: SparkSession, store: str, epoch: int) -> None:
     """Append the bars of hours that closed during this epoch, each hour once.
 
@@ -125,9 +119,9 @@ def emit_closed_hours(spark: SparkSession, store: str, epoch: int) -> None:
     epoch; a replayed epoch rewrites the same folder.
     """
     lateness = F.expr(f"INTERVAL {BAR_LATENESS}")
-    before = _high_water(read_epochs(spark, f"{store}/bar_partials", before=epoch))
     upto = read_epochs(spark, f"{store}/bar_partials", up_to=epoch)
-    now = _high_water(upto)
+    latest = F.col("close_key").getField("snapshot_time")
+    before, now = upto.agg(F.max(F.when(F.col("epoch") < epoch, latest)), F.max(latest)).first()
     if now is None:
         return
     hour_end = F.col("hour_start") + F.expr("INTERVAL 1 HOUR")
