@@ -72,3 +72,21 @@ def test_split_edge_cases(spark):
     assert right[2] == (None, "Salem", " OR")
     assert right[3] == ("12 Oak St.", " Salem", " OR")
     assert right[4] == (None, None, None)
+
+
+def test_ordinals_do_not_depend_on_partitioning(spark, tables):
+    from quarry.operators.cleaning import find_duplicates, renumber_rows
+    sales = spark.read.parquet(f"{tables}/property_sales.parquet")
+    key = ["parcel_id", "sale_price", "legal_reference"]
+    results = []
+    for parts in (1, 3, 8):
+        spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+        try:
+            shuffled = sales.repartition(parts + 1)
+            dup = sorted((r.unique_id, r.row_num) for r in find_duplicates(shuffled, key, "unique_id").collect())
+            num = sorted((r.row_index, r.unique_id) for r in renumber_rows(shuffled, ["unique_id"]).collect())
+            results.append((dup, num))
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert results[0] == results[1] == results[2]
+    assert [i for i, _ in results[0][1]] == list(range(sales.count()))
