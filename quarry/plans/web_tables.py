@@ -11,7 +11,8 @@ from quarry.operators.reshape import promote_header
 from quarry.session import work_dir
 from quarry.sources.csv import read_csv, write_csv
 from quarry.sources.fetch import fetch_urls
-from quarry.sources.html import element_text, table_rows, table_status
+from quarry.sources.html import (HEADER_ROW, NO_TABLE_ROW, element_text, table_rows,
+                                 table_status)
 from quarry.sources.tables import read_declared, stage_table
 
 # Elements whose text the element-text job extracts.
@@ -27,10 +28,19 @@ def usable_pages(pages: DataFrame) -> DataFrame:
     return pages.where((F.col("http_status") == 200) & F.col("html").isNotNull())
 
 
+def parsed_pages(pages: DataFrame) -> DataFrame:
+    """Rows plus per-page marker rows of the usable pages, parsed once and stored."""
+    spark = pages.sparkSession
+    return stage_table(table_rows(usable_pages(pages), markers=True), work_dir(spark, "web_table_rows"))
+
+
+def rows_of(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("row_no") > HEADER_ROW)
+
+
 def extracted_rows(pages: DataFrame) -> DataFrame:
     """First-table rows of the usable pages, parsed once and stored."""
-    spark = pages.sparkSession
-    return stage_table(table_rows(usable_pages(pages)), work_dir(spark, "web_table_rows"))
+    return rows_of(parsed_pages(pages))
 
 
 def _unique_names(names: list[str]) -> list[str]:
@@ -91,11 +101,11 @@ def web_table_export(spark: SparkSession, tables_dir: str, out_dir: str | None =
     the ids of usable pages without a table to another; returns all rows.
     """
     target = out_dir or work_dir(spark, "web_table_export")
-    pages = _pages(spark, tables_dir)
-    rows = extracted_rows(pages)
+    parsed = parsed_pages(_pages(spark, tables_dir))
+    rows = rows_of(parsed)
     export_table_csv(rows, f"{target}/csv")
     rows.where(F.col("ragged")).write.mode("overwrite").parquet(f"{target}/ragged_rows")
-    no_table = table_status(usable_pages(pages)).where(~F.col("has_table")).select("page_id")
+    no_table = parsed.where(F.col("row_no") == NO_TABLE_ROW).select("page_id")
     no_table.write.mode("overwrite").parquet(f"{target}/pages_without_table")
     return rows
 

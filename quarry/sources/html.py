@@ -138,16 +138,30 @@ TABLE_STATUS_SCHEMA = "page_id bigint, has_table boolean"
 ELEMENT_TEXT_SCHEMA = "page_id bigint, position int, tag string, text string"
 
 
-def table_rows(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:
-    """First-table rows of every page; pages without a table give no rows."""
+NO_TABLE_ROW = -1  # marker row_no of a page without a table
+HEADER_ROW = 0     # marker row_no carrying a page's headers
+
+
+def table_rows(pages: DataFrame, id_col: str = "page_id", html_col: str = "html",
+               markers: bool = False) -> DataFrame:
+    """First-table rows of every page; pages without a table give no rows.
+
+    With ``markers``, each page also yields one marker row from the same
+    parse: ``row_no`` 0 with its headers when it has a table, -1 when it has
+    none, so one decoding pass serves both the rows and the page status.
+    """
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
             for page_id, html in zip(batch[id_col], batch[html_col]):
                 found = first_table_rows(html) if isinstance(html, str) else None
                 if found is None:
+                    if markers:
+                        out.append((page_id, NO_TABLE_ROW, None, None, False))
                     continue
                 headers, rows = found
+                if markers:
+                    out.append((page_id, HEADER_ROW, headers, None, False))
                 for n, cells in enumerate(rows, start=1):
                     out.append((page_id, n, headers, cells, len(cells) != len(headers)))
             yield pd.DataFrame(out, columns=["page_id", "row_no", "headers", "cells", "ragged"])
