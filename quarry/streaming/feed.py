@@ -8,8 +8,8 @@ Landed responses arrive as files in landed order. Each micro-batch:
    the batch, unless an earlier epoch already accepted one for that key
    (those become ``duplicate`` rejects);
 3. appends the accepted responses' flattened rows to the history table;
-4. stores mergeable partial aggregates: per-name sums and counts of the six
-   percent changes, and per (name, hour) open/high/low/close candidates.
+4. stores one mergeable partial table per (name, hour): sums and counts of
+   the six percent changes and open/high/low/close candidates.
 
 All writes are per epoch in overwrite mode, so a restart that replays an
 epoch neither loses nor repeats rows. Means and bars are merges of the
@@ -66,8 +66,7 @@ def feed_batch(store: str):
             write_epoch(accepted.select("poll_no", "page_start", "response_id"), f"{store}/keys", epoch)
             rows = flatten_responses(accepted).select(*HISTORY_STREAM_COLUMNS).persist()
             write_epoch(rows, f"{store}/history", epoch)
-            write_epoch(mean_partials(rows), f"{store}/mean_partials", epoch)
-            write_epoch(bar_partials(rows), f"{store}/bar_partials", epoch)
+            write_epoch(hour_partials(rows), f"{store}/partials", epoch)
             emit_closed_hours(spark, store, epoch)
             rows.unpersist()
             accepted.unpersist()
@@ -76,32 +75,32 @@ def feed_batch(store: str):
     return process
 
 
-def mean_partials(rows: DataFrame) -> DataFrame:
-    aggs = []
-    for c in CHANGE_COLUMNS:
-        aggs += [F.sum(c).alias(f"sum_{c}"), F.count(c).alias(f"n_{c}")]
-    return rows.groupBy("name").agg(*aggs)
-
-
-def merge_means(partials: DataFrame) -> DataFrame:
-    """Means of the six changes per name from stored partial sums and counts."""
-    merged = partials.groupBy("name").agg(
-        *[F.try_divide(F.sum(f"sum_{c}"), F.sum(f"n_{c}")).alias(c) for c in CHANGE_COLUMNS])
-    return merged
+def hour_partials(rows: DataFrame) -> DataFrame:
+    """Per (name, UTC hour) of one epoch: change sums and counts, and bar candidates.
 
-
-def bar_partials(rows: DataFrame) -> DataFrame:
-    order = F.struct("snapshot_time", "response_id")
+    One small table serves both merges: means sum the change sums and counts
+    over all hours of a name; bars combine the candidates of an hour.
+    """
     # UTC hour from epoch seconds, so the bars do not depend on the session time zone.
     hour = F.timestamp_seconds(F.floor(F.unix_seconds("snapshot_time") / F.lit(3600)) * F.lit(3600))
-    return (rows.withColumn("hour_start", hour)
-                .groupBy("name", "hour_start")
-                .agg(F.min_by("quote_usd_price", order).alias("open"), F.min(order).alias("open_key"),
+    order = F.struct("snapshot_time", "response_id")
+    sums = []
+    for c in CHANGE_COLUMNS:
+        sums += [F.sum(c).alias(f"sum_{c}"), F.count(c).alias(f"n_{c}")]
+    return (rows.withColumn("hour_start", hour).groupBy("name", "hour_start")
+                .agg(*sums,
+                     F.min_by("quote_usd_price", order).alias("open"), F.min(order).alias("open_key"),
                      F.max_by("quote_usd_price", order).alias("close"), F.max(order).alias("close_key"),
                      F.max("quote_usd_price").alias("high"), F.min("quote_usd_price").alias("low"),
                      F.count(F.lit(1)).alias("samples")))
 
 
+def merge_means(partials: DataFrame) -> DataFrame:
+    """Means of the six changes per name from stored partial sums and counts."""
+    return partials.groupBy("name").agg(
+        *[F.try_divide(F.sum(f"sum_{c}"), F.sum(f"n_{c}")).alias(c) for c in CHANGE_COLUMNS])
+
+
 def merge_bars(partials: DataFrame) -> DataFrame:
     """Hourly open/high/low/close per name from stored partial bars."""
     return (partials.groupBy("name", "hour_start")
@@ -119,7 +118,7 @@ def emit_closed_hours(spark: SparkSession, store: str, epoch: int) -> None:
     epoch; a replayed epoch rewrites the same folder.
     """
     lateness = F.expr(f"INTERVAL {BAR_LATENESS}")
-    upto = read_epochs(spark, f"{store}/bar_partials", up_to=epoch)
+    upto = read_epochs(spark, f"{store}/partials", up_to=epoch)
     latest = F.col("close_key").getField("snapshot_time")
     before, now = upto.agg(F.max(F.when(F.col("epoch") < epoch, latest)), F.max(latest)).first()
     if now is None:
@@ -165,9 +164,9 @@ def history_table(spark: SparkSession, store: str) -> DataFrame:
 
 
 def running_means(spark: SparkSession, store: str) -> DataFrame:
-    return merge_means(read_epochs(spark, f"{store}/mean_partials"))
+    return merge_means(read_epochs(spark, f"{store}/partials"))
 
 
 def hourly_bars(spark: SparkSession, store: str) -> DataFrame:
-    return merge_bars(read_epochs(spark, f"{store}/bar_partials")).select(
+    return merge_bars(read_epochs(spark, f"{store}/partials")).select(
         "name", "hour_start", "open", "high", "low", "close", "samples")
