@@ -109,8 +109,21 @@ def renumber_rows(df: DataFrame, order_by: Sequence[str], out: str = "row_index"
 
 def find_duplicates(df: DataFrame, keys: Sequence[str], order_by: str,
                     out: str = "row_num") -> DataFrame:
-    """Rows after the first of each key group, with their number in the group."""
-    numbered = ordinal_within_groups(df, keys, [order_by], out)
+    """Rows after the first of each key group, with their number in the group.
+
+    Only groups with more than one row need numbering, so rows are first
+    narrowed to those groups (a partial count per key and a NULL-safe
+    semi-join); the range-partitioned numbering then touches the repeated
+    rows only, not the whole table.
+    """
+    repeated = (df.groupBy(*_cols(keys)).agg(F.count(F.lit(1)).alias("__dup_n"))
+                  .where(F.col("__dup_n") > 1)
+                  .select(*[F.col(quote_name(k)).alias(f"__dup_{i}") for i, k in enumerate(keys)]))
+    cond = F.lit(True)
+    for i, k in enumerate(keys):
+        cond = cond & F.col(quote_name(k)).eqNullSafe(F.col(f"__dup_{i}"))
+    candidates = df.join(repeated, cond, "left_semi") if keys else df
+    numbered = ordinal_within_groups(candidates, keys, [order_by], out)
     return numbered.where(F.col(out) > 1).withColumn(out, F.col(out).cast("int"))
 
 
