@@ -77,40 +77,98 @@ def to_long(df: DataFrame, columns: Sequence[str], name_col: str = "column_name"
     return df.select(_long_rows(rows)).where(F.col(value_col).isNotNull())
 
 
+# Quantile sketches locate a thin band around each target rank; only the band is sorted.
+SKETCH_ACCURACY = 10000
+BAND_MARGIN = 0.0005 + 2.0 / SKETCH_ACCURACY
+
+
+# Up to this many values, numbering whole columns is cheaper than locating bands first.
+FULL_NUMBERING_ROWS = 2_000_000
+
+
 def exact_quantiles(long: DataFrame, probabilities: Sequence[float], key: str = "column_name",
                     value: str = "value", names: Sequence[str] | None = None) -> DataFrame:
     """Quantiles per key by linear interpolation between closest ranks.
 
     For n values and probability p the 0-based position is h = p * (n - 1);
     the result is v[floor(h)] + (h - floor(h)) * (v[ceil(h)] - v[floor(h)]).
-    Values are numbered per key by a range-partitioned sort, and only the
-    needed ranks (two per probability and key) are kept, so no task ever
-    holds a whole column. Output: key plus one column per name in ``names``
-    (default q0, q1, ...).
+    Small inputs number every value; large ones number only verified bands
+    around the target ranks. Both are exact.
     """
     names = list(names or [f"q{i}" for i in range(len(probabilities))])
-    counts = long.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-    wanted_rows = []
-    for p, name in zip(probabilities, names):
-        h = F.lit(float(p)) * (F.col("__n") - 1).cast("double")
-        wanted_rows.append(F.struct(F.lit(name).alias("__q"), h.alias("__h")))
-    wanted = counts.select(key, "__n", F.inline(F.array(*wanted_rows)))
-    wanted = wanted.select(key, "__q", "__h",
-                           F.floor("__h").cast("bigint").alias("__lo"),
-                           F.ceil("__h").cast("bigint").alias("__hi"))
-    ranks = wanted.select(key, F.explode(F.array_distinct(F.array("__lo", "__hi"))).alias("__rank"))
-    ranks = ranks.distinct()
-    numbered = ordinal_within_groups(long.select(key, value), [key], [value], "__rank", start=0)
-    # The rank table has at most 2 * probabilities rows per group; with many groups it is
-    # not small, so the join strategy is left to adaptive execution's measured sizes.
-    picked = numbered.join(ranks, [key, "__rank"], "inner")
-    lo = picked.select(key, F.col("__rank").alias("__lo"), F.col(value).alias("__vlo"))
-    hi = picked.select(key, F.col("__rank").alias("__hi"), F.col(value).alias("__vhi"))
-    interp = (wanted.join(lo, [key, "__lo"]).join(hi, [key, "__hi"])
+    if long.count() <= FULL_NUMBERING_ROWS:
+        return _quantiles_by_full_numbering(long, probabilities, key, value, names)
+    return _quantiles_by_bands(long, probabilities, key, value, names)
+
+
+def _interpolate(wanted: DataFrame, picked: DataFrame, key: str, value: str, names: list[str],
+                 by: list[str]) -> DataFrame:
+    lo = picked.select(*by, F.col("__rank").alias("__lo"), F.col(value).alias("__vlo"))
+    hi = picked.select(*by, F.col("__rank").alias("__hi"), F.col(value).alias("__vhi"))
+    interp = (wanted.join(lo, by + ["__lo"]).join(hi, by + ["__hi"])
                     .select(key, "__q", (F.col("__vlo") + (F.col("__h") - F.col("__lo"))
                                          * (F.col("__vhi") - F.col("__vlo"))).alias("__v")))
-    out = interp.groupBy(key).pivot("__q", names).agg(F.first("__v"))
-    return out
+    return interp.groupBy(key).pivot("__q", names).agg(F.first("__v"))
+
+
+def _quantiles_by_full_numbering(long: DataFrame, probabilities: Sequence[float], key: str,
+                                 value: str, names: list[str]) -> DataFrame:
+    """Number every value per key (range-partitioned) and pick the target ranks."""
+    counts = long.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    targets = [F.struct(F.lit(name).alias("__q"),
+                        (F.lit(float(p)) * (F.col("__n") - 1).cast("double")).alias("__h"))
+               for p, name in zip(probabilities, names)]
+    wanted = counts.select(key, F.inline(F.array(*targets))).withColumns(
+        {"__lo": F.floor("__h").cast("bigint"), "__hi": F.ceil("__h").cast("bigint")})
+    numbered = ordinal_within_groups(long.select(key, value), [key], [value], "__rank", start=0)
+    return _interpolate(wanted, numbered, key, value, names, [key])
+
+
+def _quantiles_by_bands(long: DataFrame, probabilities: Sequence[float], key: str, value: str,
+                        names: list[str]) -> DataFrame:
+    """Number only the values of a verified band around each target rank.
+
+    Exact, without sorting whole columns: a quantile sketch proposes a value
+    band around each target (p +/- a margin well above the sketch's rank
+    error); one scan counts exactly how many values fall below the band and
+    up to its top, which verifies the band holds both target ranks; only the
+    band's values are then numbered (range-partitioned, so a huge band still
+    spreads out). A band that fails verification falls back to numbering
+    that key's full column, so the answer is exact either way. Output: key
+    plus one column per name in ``names``.
+    """
+    probs = [float(p) for p in probabilities]
+    points = []
+    for p in probs:
+        points += [max(0.0, p - BAND_MARGIN), min(1.0, p + BAND_MARGIN)]
+    stats = long.groupBy(key).agg(F.count(F.lit(1)).alias("__n"),
+                                  F.percentile_approx(value, points, SKETCH_ACCURACY).alias("__b"))
+    targets = [F.struct(F.lit(name).alias("__q"),
+                        (F.lit(p) * (F.col("__n") - 1).cast("double")).alias("__h"),
+                        F.col("__b").getItem(2 * i).alias("__bl"),
+                        F.col("__b").getItem(2 * i + 1).alias("__bh"))
+               for i, (p, name) in enumerate(zip(probs, names))]
+    wanted = stats.select(key, F.inline(F.array(*targets)))
+    wanted = wanted.withColumns({"__lo": F.floor("__h").cast("bigint"),
+                                 "__hi": F.ceil("__h").cast("bigint")})
+    # One row per key and quantile on the small side: at most len(probabilities) per key.
+    tagged = long.select(key, value).join(wanted.select(key, "__q", "__bl", "__bh"), key)
+    counts = tagged.groupBy(key, "__q").agg(
+        F.count_if(F.col(value) < F.col("__bl")).alias("__below"),
+        F.count_if(F.col(value) <= F.col("__bh")).alias("__upto"))
+    wanted = wanted.join(counts, [key, "__q"]).withColumn(
+        "__ok", (F.col("__below") <= F.col("__lo")) & (F.col("__upto") > F.col("__hi")))
+    good = wanted.where("__ok").select(key, "__q", "__below")
+    band = (tagged.where(F.col(value).between(F.col("__bl"), F.col("__bh")))
+                  .select(key, "__q", value).join(good, [key, "__q"]))
+    numbered = ordinal_within_groups(band, [key, "__q"], [value], "__pos", start=0)
+    picked = numbered.select(key, "__q", (F.col("__below") + F.col("__pos")).alias("__rank"), value)
+    bad = wanted.where(~F.col("__ok")).select(key, "__q")
+    if bad.limit(1).count() > 0:
+        column = long.select(key, value).join(bad.select(key).distinct(), key, "left_semi")
+        full = ordinal_within_groups(column, [key], [value], "__rank", start=0)
+        picked = picked.unionByName(full.join(bad, key).select(key, "__q", "__rank", value))
+    return _interpolate(wanted, picked, key, value, names, [key, "__q"])
 
 
 def quartiles(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
