@@ -10,11 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.llm.prefix_sums import running_sums
 from quarry.llm.storage import Scratch
 from quarry.llm.texts import word_count
 
-#: Key ranges per source; a source of a trillion tokens has slices of a quarter of a billion.
-SLICES = 4096
 MAX_EPOCHS = 3
 
 
@@ -58,25 +57,29 @@ def mix_sources(docs: DataFrame, weights: list[float], size: Column | None = Non
     """
     sized = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
                         (word_count(F.col(text_col)) if size is None else size).alias("size"))
-    keyed = sized.withColumn("key", F.xxhash64(F.lit(seed), F.col("id").cast("string"), "size")).withColumn(
-        "slice", F.pmod("key", F.lit(SLICES)))
+    keyed = sized.withColumn("key", F.xxhash64(F.lit(seed), F.col("id").cast("string"), "size"))
     rows = Scratch(docs.sparkSession, "mix").keep(keyed)
-    slices = rows.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
-    targets = source_targets(slices.groupBy("source").agg(F.sum("slice_size").alias("source_size")),
-                             ranked_weights(weights), max_epochs)
-    earlier = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    starts = slices.withColumn("start", F.coalesce(F.sum("slice_size").over(earlier), F.lit(0)))
-    budgets = starts.alias("s").join(targets.alias("t"), F.col("s.source").eqNullSafe(F.col("t.source"))).select(
-        F.col("s.source").alias("slice_source"), F.col("s.slice").alias("slice_no"), "start", "source_size", "target")
-    inside = Window.partitionBy("source", "slice").orderBy("key", "id").rowsBetween(Window.unboundedPreceding, -1)
-    placed = rows.withColumn("before", F.coalesce(F.sum("size").over(inside), F.lit(0))).join(
-        budgets, F.col("source").eqNullSafe(F.col("slice_source")) & (F.col("slice") == F.col("slice_no")))
+    targets = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), ranked_weights(weights), max_epochs)
+    placed = running_sums(rows, "source", "size", targets)
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
-    rest = F.round(F.col("target") - epochs * F.col("source_size")).cast("long") - F.col("start") - F.col("before")
+    rest = F.round(F.col("target") - epochs * F.col("source_size")).cast("long") - F.col("before")
     return placed.select(F.col("id").alias(id_col), "size", "source_size", "target", (
         epochs * F.col("size") + F.greatest(F.lit(0), F.least("size", rest))).cast("long").alias("taken"))
 
 
+def repeat_to_mix(docs: DataFrame, weights: list[float], id_col: str = "doc_id", **options) -> DataFrame:
+    """The rows of ``docs``, all columns, each as often as the mix takes it.
+
+    A document taken in part counts as a whole one from half of its tokens on. Documents without tokens
+    cannot move a source towards its target and stay once.
+    """
+    share = F.coalesce(F.try_divide("taken", "size"), F.lit(1.0))
+    copies = mix_sources(docs, weights, id_col=id_col, **options).groupBy(F.col(id_col).alias("_mixed_id")).agg(
+        F.max(F.floor(share + 0.5)).cast("int").alias("_copies")).where("_copies > 0")
+    repeated = docs.join(copies, F.col(id_col).eqNullSafe(F.col("_mixed_id")))
+    return repeated.select(*docs.columns, F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy")).drop("_copy")
+
+
 def documents_mixed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A mix of all documents in which sources weigh 5, 2 and 1 in turn."""
     return mix_sources(spark.read.parquet(f"{tables_dir}/documents.parquet"), [5, 2, 1])

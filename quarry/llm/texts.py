@@ -40,18 +40,26 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> _SHIFT)
 
 
+def word_bounds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of ``text`` starts and ends, in bytes."""
+    inside = np.zeros(len(text) + 2, np.int8)
+    inside[1:-1] = ~_IS_SPACE[np.frombuffer(text, np.uint8)]
+    edges = np.diff(inside)
+    return np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+
+
 def word_hashes(text: bytes) -> np.ndarray:
     """A 64-bit hash of each word of ``text``, in order (a polynomial over random byte codes)."""
-    data = np.frombuffer(text, np.uint8)
-    inside = ~_IS_SPACE[data]
-    kept = np.flatnonzero(inside)
-    if not len(kept):
+    starts, ends = word_bounds(text)
+    if not len(starts):
         return np.empty(0, np.uint64)
-    first = np.flatnonzero(np.diff(kept, prepend=-2) > 1)
-    lengths = np.diff(first, append=len(kept))
-    place = np.arange(len(kept)) - np.repeat(first, lengths)
+    data = np.frombuffer(text, np.uint8)
+    lengths = ends - starts
+    first = np.cumsum(lengths) - lengths
+    place = np.arange(lengths.sum()) - np.repeat(first, lengths)
     powers = np.cumprod(np.full(int(lengths.max()), _BASE))
-    return mix(np.add.reduceat(_BYTE_CODES[data[kept]] * powers[place], first) + lengths.astype(np.uint64))
+    codes = _BYTE_CODES[data[~_IS_SPACE[data]]]
+    return mix(np.add.reduceat(codes * powers[place], first) + lengths.astype(np.uint64))
 
 
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
