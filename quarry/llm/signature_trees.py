@@ -175,7 +175,8 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.min("id").alias("id"), F.max("n_shingles").alias("n_shingles")))
     members = clusters.withColumnRenamed("component", "cluster").join(owners, "node")
     trees = scratch.keep(_tree_groups(members, scratch, tree_shingles))
-    links = scratch.keep(texts.join(trees, "id").groupBy("cluster", "level", "part", "other").applyInArrow(_join_tree, "a long, b long"))
+    # The list of members grows with the corpus, so it is merged with the texts and never broadcast.
+    links = scratch.keep(texts.join(trees.hint("merge"), "id").groupBy("cluster", "level", "part", "other").applyInArrow(_join_tree, "a long, b long"))
     same_id = sets.where("node is not null").groupBy("id").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a < b and id is not null")
     components = connected_components(links.union(same_id.select("a", "b")))
     grouped = owners.join(components, "node", "left").select("node", "id", F.coalesce("component", "node").alias("component"))
