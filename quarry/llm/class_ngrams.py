@@ -107,11 +107,13 @@ def _neighbours(classes: np.ndarray, count: int):
     """For every unit, how often each class stands before and after it."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros((_END + 1, 2 * count), np.int64)
+        size = (_END + 1) * 2 * count
+        table = np.zeros(size, np.int64)
         for batch in batches:
-            units = _sequences(batch.column(0))
-            np.add.at(table.reshape(-1), units[1:] * (2 * count) + classes[units[:-1]], 1)
-            np.add.at(table.reshape(-1), units[:-1] * (2 * count) + count + classes[units[1:]], 1)
+            units = _sequences(batch.column(0)).astype(np.int64)
+            table += np.bincount(units[1:] * (2 * count) + classes[units[:-1]], minlength=size)
+            table += np.bincount(units[:-1] * (2 * count) + count + classes[units[1:]], minlength=size)
+        table = table.reshape(-1, 2 * count)
         unit, side = np.nonzero(table)
         yield pa.RecordBatch.from_arrays([pa.array(unit), pa.array(side), pa.array(table[unit, side])], ["unit", "side", "n"])
 
@@ -139,9 +141,9 @@ def exchange(sides: np.ndarray, classes: np.ndarray, count: int, movable: np.nda
 def _tallied(units: DataFrame, classes: np.ndarray, count: int) -> np.ndarray:
     # At most one number per unit, side and class reaches the driver, whatever the size of the corpus.
     counted = units.mapInArrow(_neighbours(classes, count), "unit long, side long, n long")
-    found = counted.groupBy("unit", "side").agg(F.sum("n").alias("n")).toPandas()
+    found = counted.groupBy("unit", "side").agg(F.sum("n").alias("n")).toArrow()
     sides = np.zeros((len(classes), 2 * count), np.int64)
-    sides[found["unit"], found["side"]] = found["n"]
+    sides[found["unit"].to_numpy(), found["side"].to_numpy()] = found["n"].to_numpy()
     return sides
 
 
@@ -189,24 +191,24 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     ends = train.count()
     counts = scratch.keep(train.select("text").mapInArrow(_count_words, "word long, ending long, n long")
                           .groupBy("word").agg(F.max("ending").alias("ending"), F.sum("n").alias("n")))
-    top = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toPandas()
-    units = np.where(np.arange(len(top)) < MOVING_WORDS, np.arange(len(top)), _ENDING_UNITS + top["ending"].to_numpy(np.int64))
-    hashed = top["word"].to_numpy(np.int64).astype(np.uint64)
-    order = np.argsort(hashed)
-    vocabulary = Vocabulary(hashed[order], top["n"].to_numpy(np.int64)[order], units[order])
+    top = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow()
+    hashed, ending, often = (top[name].to_numpy() for name in ("word", "ending", "n"))
+    units = np.where(np.arange(len(top)) < MOVING_WORDS, np.arange(len(top)), _ENDING_UNITS + ending)
+    order = np.argsort(hashed.astype(np.uint64))
+    vocabulary = Vocabulary(hashed.astype(np.uint64)[order], often[order], units[order])
 
     kind = texts.schema["id"].dataType.simpleString()
     numbered = scratch.keep(texts.select("id", "text", "held_out").mapInArrow(
         _numbered(vocabulary), f"row long, id {kind}, held_out boolean, units array<int>, common_sum double, n_common long, rare array<long>"))
 
     # Tokens and distinct words per unit: the common words that move on their own, then all others by ending.
-    moving = top.iloc[:MOVING_WORDS]
+    often, ending = often[:MOVING_WORDS], _ENDING_UNITS + ending[:MOVING_WORDS]
     tokens, kinds = np.zeros(_END + 1, np.int64), np.zeros(_END + 1, np.int64)
-    tokens[:len(moving)], kinds[:len(moving)] = moving["n"], 1
+    tokens[:len(often)], kinds[:len(often)] = often, 1
     for row in counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toLocalIterator():
         tokens[_ENDING_UNITS + row["ending"]], kinds[_ENDING_UNITS + row["ending"]] = row["n"], row["words"]
-    np.subtract.at(tokens, _ENDING_UNITS + moving["ending"].to_numpy(np.int64), moving["n"].to_numpy(np.int64))
-    np.subtract.at(kinds, _ENDING_UNITS + moving["ending"].to_numpy(np.int64), 1)
+    np.subtract.at(tokens, ending, often)
+    np.subtract.at(kinds, ending, 1)
     tokens[_END], kinds[_END] = ends, min(ends, 1)
 
     classes, sides = cluster_units(numbered.where(~F.col("held_out")).select("units"), tokens)
