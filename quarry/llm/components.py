@@ -19,23 +19,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     scratch = Scratch(edges.sparkSession, "components")
     links = scratch.keep(edges.where("a <> b").select(
         F.greatest("a", "b").alias("node"), F.least("a", "b").alias("to")).distinct())
-    before = _fingerprint(links)
-    while before[0]:
+    while not _is_flat(links):
         ends = links.union(links.select("to", "node")).groupBy("node").agg(F.min("to").alias("low"))
         lowest = scratch.keep(ends.select(F.col("node").alias("to"), F.least("node", "low").alias("low")))
-        large = scratch.keep(links.join(lowest, "to").select("node", F.col("low").alias("to")).distinct())
+        large = scratch.keep(links.join(lowest, "to").select("node", F.col("low").alias("to")))
         parents = scratch.keep(large.groupBy("node").agg(F.min("to").alias("low")))
         small = large.join(parents, "node").where("to <> low").select(F.col("to").alias("node"), F.col("low").alias("to"))
         contracted = scratch.keep(small.union(parents.select("node", "low")).distinct())
-        after = _fingerprint(contracted)
         scratch.drop(links, lowest, large, parents)
         links = contracted
-        if after == before:
-            break
-        before = after
     roots = links.select(F.col("to").alias("node"), F.col("to").alias("component")).distinct()
     return links.select("node", F.col("to").alias("component")).union(roots)
 
 
-def _fingerprint(links: DataFrame) -> tuple[int, int | None]:
-    return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "to"))).first())
+def _is_flat(links: DataFrame) -> bool:
+    """Whether every node has one link at most, and no node that others link to has one."""
+    up, down = links.select("node", F.lit(1).alias("up"), F.lit(0).alias("down")), links.select("to", F.lit(0), F.lit(1))
+    ends = up.union(down).groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return ends.where("up > 1 or up = 1 and down = 1").isEmpty()

@@ -112,16 +112,15 @@ class SignatureTree:
             waiting.append((level - 1, below[keep]))
 
 
-def linked(sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple[int, int]]:
-    """Links that connect all sets which similar pairs connect, one fewer than the sets of each group."""
-    groups, links = np.arange(len(sets)), []
+def grouped(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
+    """A number per set, equal for sets that similar pairs connect, directly or through others."""
+    groups = np.arange(len(sets))
     for one, two in SignatureTree(sets).candidates(percent, groups):
         if groups[one] != groups[two]:
             shared = len(np.intersect1d(sets[one], sets[two], assume_unique=True))
             if 100 * shared >= percent * (len(sets[one]) + len(sets[two]) - shared):
                 groups[groups == groups[two]] = groups[one]
-                links.append((one, two))
-    return links
+    return groups
 
 
 def _join_tree(table: pa.Table) -> pa.Table:
@@ -132,8 +131,13 @@ def _join_tree(table: pa.Table) -> pa.Table:
             found[node] = values
     # Neighbours in the order of size and smallest hash are likely copies, which keeps node bitmaps sparse.
     nodes = sorted(found, key=lambda node: (len(found[node]).bit_length(), found[node][0], node))
-    links = linked([found[node] for node in nodes]) if nodes else []
-    return pa.table({"a": pa.array([nodes[a] for a, _ in links], pa.int64()), "b": pa.array([nodes[b] for _, b in links], pa.int64())})
+    groups = grouped([found[node] for node in nodes]) if nodes else np.empty(0, int)
+    # Every text links to the smallest of its group, which leaves little to contract.
+    smallest: dict[int, int] = {}
+    for node, group in zip(nodes, groups.tolist()):
+        smallest[group] = min(node, smallest.get(group, node))
+    links = [(node, smallest[group]) for node, group in zip(nodes, groups.tolist()) if node != smallest[group]]
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
 
 def _tree_groups(members: DataFrame, scratch: Scratch, tree_shingles: int) -> DataFrame:
@@ -179,9 +183,9 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     links = scratch.keep(texts.join(trees.hint("merge"), "id").groupBy("cluster", "level", "part", "other").applyInArrow(_join_tree, "a long, b long"))
     same_id = sets.where("node is not null").groupBy("id").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a < b and id is not null")
     components = connected_components(links.union(same_id.select("a", "b")))
-    grouped = owners.join(components, "node", "left").select("node", "id", F.coalesce("component", "node").alias("component"))
-    smallest = grouped.groupBy("component").agg(F.min("id").alias("component_id"))
-    named = scratch.keep(grouped.join(smallest, "component").select("node", "component_id"))
+    placed = owners.join(components, "node", "left").select("node", "id", F.coalesce("component", "node").alias("component"))
+    smallest = placed.groupBy("component").agg(F.min("id").alias("component_id"))
+    named = scratch.keep(placed.join(smallest, "component").select("node", "component_id"))
     return sets.join(named, "node", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
 
