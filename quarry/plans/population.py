@@ -96,7 +96,7 @@ def _year_long(areas: DataFrame) -> DataFrame:
 
 def continent_year_means_transposed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Census years as rows, continents as columns, mean population in cells."""
-    long = _year_long(_areas(spark, tables_dir)).where(F.col("continent").isin(CONTINENTS))
+    long = _year_long(_areas(spark, tables_dir))
     rename = {c: c.lower().replace(" ", "_") for c in CONTINENTS}
     wide = pivot_labels(long, "label", "continent", "value", CONTINENTS, F.avg, rename)
     return wide.orderBy("label")

@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 
 from quarry.plans import quotes
 from quarry.plans import web_tables as web
-from quarry.sources.fetch import FolderTransport, response_file_name
+from quarry.sources.fetch import FolderTransport, HttpTransport, response_file_name
 from quarry.sources.html import first_table_rows
 
 
@@ -57,3 +57,10 @@ def test_table_cells_match_plain_python(spark, tables):
                 want.append((pid, n, i + 1, headers[i] if i < len(headers) else None, v))
     got = sorted(tuple(r) for r in web.web_table_cells(spark, tables).collect())
     assert got == sorted(want, key=lambda t: (t[0], t[1], t[2]))
+
+
+def test_malformed_addresses_give_a_row_with_an_error():
+    # Made-up addresses that no request can be built from.
+    for url in ("no address", "http://[broken", "http://a.invalid:port/"):
+        response = HttpTransport(timeout=1)(url)
+        assert response.status is None and response.error
