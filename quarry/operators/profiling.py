@@ -2,22 +2,21 @@
 statistics, quantiles, correlation and box-plot numbers.
 
 Missing means NULL, or NaN for floating-point columns. Every statistic is one
-scan with partial aggregation, except exact quantiles: those are found by a
-distributed selection (range-partitioned ordinals per column) rather than
-Spark's exact ``percentile``, which buffers a whole column inside a single
+scan with partial aggregation, except exact quantiles: those are found by
+accumulating the counts of range-partitioned distinct values rather than by Spark's exact ``percentile``, which buffers a whole column inside a single
 aggregation buffer. ``approx_quantiles`` offers the bounded-memory sketch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from quarry.functions.columns import quote_name
-from quarry.operators.cleaning import ordinal_within_groups
 
 FLOATING = ("double", "float")
 
@@ -77,13 +76,16 @@ def to_long(df: DataFrame, columns: Sequence[str], name_col: str = "column_name"
     return df.select(_long_rows(rows)).where(F.col(value_col).isNotNull())
 
 
-# Quantile sketches locate a thin band around each target rank; only the band is sorted.
-SKETCH_ACCURACY = 10000
-BAND_MARGIN = 0.0005 + 2.0 / SKETCH_ACCURACY
+def counted_values(long: DataFrame, key: str = "column_name", value: str = "value") -> DataFrame:
+    """How often each value occurs per key, range-partitioned in order, with the partition of each row.
 
-
-# Up to this many values, numbering whole columns is cheaper than locating bands first.
-FULL_NUMBERING_ROWS = 2_000_000
+    Equal values become one row before the rows are dealt out, so ties never fill a partition. The result is
+    checkpointed: later steps rely on each row staying in its partition.
+    """
+    parts = int(long.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = long.groupBy(key, value).agg(F.count(F.lit(1)).alias("occurrences"))
+    return (counts.repartitionByRange(parts, key, value)
+                  .withColumn("part", F.spark_partition_id()).checkpoint(eager=True))
 
 
 def exact_quantiles(long: DataFrame, probabilities: Sequence[float], key: str = "column_name",
@@ -92,83 +94,35 @@ def exact_quantiles(long: DataFrame, probabilities: Sequence[float], key: str =
 
     For n values and probability p the 0-based position is h = p * (n - 1);
     the result is v[floor(h)] + (h - floor(h)) * (v[ceil(h)] - v[floor(h)]).
-    Small inputs number every value; large ones number only verified bands
-    around the target ranks. Both are exact.
-    """
-    names = list(names or [f"q{i}" for i in range(len(probabilities))])
-    if long.count() <= FULL_NUMBERING_ROWS:
-        return _quantiles_by_full_numbering(long, probabilities, key, value, names)
-    return _quantiles_by_bands(long, probabilities, key, value, names)
-
-
-def _interpolate(wanted: DataFrame, picked: DataFrame, key: str, value: str, names: list[str],
-                 by: list[str]) -> DataFrame:
-    lo = picked.select(*by, F.col("__rank").alias("__lo"), F.col(value).alias("__vlo"))
-    hi = picked.select(*by, F.col("__rank").alias("__hi"), F.col(value).alias("__vhi"))
-    interp = (wanted.join(lo, by + ["__lo"]).join(hi, by + ["__hi"])
-                    .select(key, "__q", (F.col("__vlo") + (F.col("__h") - F.col("__lo"))
-                                         * (F.col("__vhi") - F.col("__vlo"))).alias("__v")))
-    return interp.groupBy(key).pivot("__q", names).agg(F.first("__v"))
-
-
-def _quantiles_by_full_numbering(long: DataFrame, probabilities: Sequence[float], key: str,
-                                 value: str, names: list[str]) -> DataFrame:
-    """Number every value per key (range-partitioned) and pick the target ranks."""
-    counts = long.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-    targets = [F.struct(F.lit(name).alias("__q"),
-                        (F.lit(float(p)) * (F.col("__n") - 1).cast("double")).alias("__h"))
-               for p, name in zip(probabilities, names)]
-    wanted = counts.select(key, F.inline(F.array(*targets))).withColumns(
-        {"__lo": F.floor("__h").cast("bigint"), "__hi": F.ceil("__h").cast("bigint")})
-    numbered = ordinal_within_groups(long.select(key, value), [key], [value], "__rank", start=0)
-    return _interpolate(wanted, numbered, key, value, names, [key])
-
-
-def _quantiles_by_bands(long: DataFrame, probabilities: Sequence[float], key: str, value: str,
-                        names: list[str]) -> DataFrame:
-    """Number only the values of a verified band around each target rank.
-
-    Exact, without sorting whole columns: a quantile sketch proposes a value
-    band around each target (p +/- a margin well above the sketch's rank
-    error); one scan counts exactly how many values fall below the band and
-    up to its top, which verifies the band holds both target ranks; only the
-    band's values are then numbered (range-partitioned, so a huge band still
-    spreads out). A band that fails verification falls back to numbering
-    that key's full column, so the answer is exact either way. Output: key
+    Totals per key and partition tell which partitions hold a wanted rank;
+    only their values are accumulated. ``value`` must not be NULL. Output: key
     plus one column per name in ``names``.
     """
-    probs = [float(p) for p in probabilities]
-    points = []
-    for p in probs:
-        points += [max(0.0, p - BAND_MARGIN), min(1.0, p + BAND_MARGIN)]
-    stats = long.groupBy(key).agg(F.count(F.lit(1)).alias("__n"),
-                                  F.percentile_approx(value, points, SKETCH_ACCURACY).alias("__b"))
-    targets = [F.struct(F.lit(name).alias("__q"),
-                        (F.lit(p) * (F.col("__n") - 1).cast("double")).alias("__h"),
-                        F.col("__b").getItem(2 * i).alias("__bl"),
-                        F.col("__b").getItem(2 * i + 1).alias("__bh"))
-               for i, (p, name) in enumerate(zip(probs, names))]
-    wanted = stats.select(key, F.inline(F.array(*targets)))
-    wanted = wanted.withColumns({"__lo": F.floor("__h").cast("bigint"),
-                                 "__hi": F.ceil("__h").cast("bigint")})
-    # One row per key and quantile on the small side: at most len(probabilities) per key.
-    tagged = long.select(key, value).join(wanted.select(key, "__q", "__bl", "__bh"), key)
-    counts = tagged.groupBy(key, "__q").agg(
-        F.count_if(F.col(value) < F.col("__bl")).alias("__below"),
-        F.count_if(F.col(value) <= F.col("__bh")).alias("__upto"))
-    wanted = wanted.join(counts, [key, "__q"]).withColumn(
-        "__ok", (F.col("__below") <= F.col("__lo")) & (F.col("__upto") > F.col("__hi")))
-    good = wanted.where("__ok").select(key, "__q", "__below")
-    band = (tagged.where(F.col(value).between(F.col("__bl"), F.col("__bh")))
-                  .select(key, "__q", value).join(good, [key, "__q"]))
-    numbered = ordinal_within_groups(band, [key, "__q"], [value], "__pos", start=0)
-    picked = numbered.select(key, "__q", (F.col("__below") + F.col("__pos")).alias("__rank"), value)
-    bad = wanted.where(~F.col("__ok")).select(key, "__q")
-    if bad.limit(1).count() > 0:
-        column = long.select(key, value).join(bad.select(key).distinct(), key, "left_semi")
-        full = ordinal_within_groups(column, [key], [value], "__rank", start=0)
-        picked = picked.unionByName(full.join(bad, key).select(key, "__q", "__rank", value))
-    return _interpolate(wanted, picked, key, value, names, [key, "__q"])
+    names = list(names or [f"q{i}" for i in range(len(probabilities))])
+    counts = counted_values(long, key, value)
+    # One row per key and partition, however many values there are.
+    whole = Window.partitionBy(key)
+    spans = counts.groupBy(key, "part").agg(F.sum("occurrences").alias("__n")).select(
+        key, "part", F.sum("__n").over(whole).alias("__total"),
+        (F.sum("__n").over(whole.orderBy("part")) - F.col("__n")).alias("__before"),
+        F.sum("__n").over(whole.orderBy("part")).alias("__upto"))
+    positions = [F.lit(float(p)) * (F.col("__total") - 1).cast("double") for p in probabilities]
+    ranks = [(F.floor(h), F.ceil(h)) for h in positions]
+
+    def holds(rank: Column) -> Column:
+        return (F.col("__before") <= rank) & (rank < F.col("__upto"))
+
+    wanted = spans.where(reduce(Column.__or__, [holds(r) for pair in ranks for r in pair])).drop("__upto")
+    upto = F.col("__before") + F.sum("occurrences").over(Window.partitionBy(key, "part").orderBy(value))
+    ranked = counts.join(wanted, [key, "part"]).withColumn("__upto", upto).withColumn(
+        "__before", F.col("__upto") - F.col("occurrences"))
+    picked = ranked.groupBy(key).agg(
+        F.max("__total").alias("__total"),
+        *[F.max(F.when(holds(r), F.col(value))).alias(f"__{end}{i}")
+          for i, pair in enumerate(ranks) for end, r in zip(("low", "high"), pair)])
+    return picked.select(key, *[
+        (F.col(f"__low{i}") + (h - F.floor(h)) * (F.col(f"__high{i}") - F.col(f"__low{i}"))).alias(name)
+        for i, (h, name) in enumerate(zip(positions, names))])
 
 
 def quartiles(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

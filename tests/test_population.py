@@ -80,30 +80,24 @@ def test_csv_round_trip_and_header_check(spark, tmp_path, tables):
         read_csv(spark, str(tmp_path / "bad"), AREA_POPULATION).collect()
 
 
-def test_exact_quantiles_full_numbering(spark):
+def test_exact_quantiles_with_ties(spark):
     import numpy as np
     from quarry.operators import profiling
-    values = [float(v) for v in np.round(np.random.default_rng(3).normal(size=5000), 1)]
-    long = spark.createDataFrame([("x", v) for v in values], "column_name string, value double")
-    row = profiling.exact_quantiles(long, [0.1, 0.75], names=["a", "b"]).collect()[0]
-    assert np.allclose((row.a, row.b), np.percentile(values, [10, 75]), rtol=0, atol=1e-12)
+    rng = np.random.default_rng(7)
+    tied = np.where(rng.random(20000) < 0.7, 0.5, rng.normal(size=20000))
+    columns = {"tied": tied, "rounded": np.round(rng.normal(size=5000), 1), "three": np.array([5.0, 1.0, 3.0]),
+               "one": np.array([4.0]), "two": np.array([-1.0, 2.0])}
+    rows = [(name, float(v)) for name, values in columns.items() for v in values]
+    long = spark.createDataFrame(rows, "column_name string, value double")
+    got = {r.column_name: r[1:] for r in profiling.exact_quantiles(long, [0, 0.1, 0.25, 0.5, 0.9, 1]).collect()}
+    assert got.keys() == columns.keys()
+    for name, values in columns.items():
+        assert np.allclose(got[name], np.percentile(values, [0, 10, 25, 50, 90, 100]), rtol=0, atol=1e-12), name
+    sizes = [r["count"] for r in profiling.counted_values(long).groupBy("part").count().collect()]
+    assert len(sizes) > 1 and max(sizes) < 2 * sum(sizes) / len(sizes)
 
 
-@pytest.mark.parametrize("margin", [None, 0.0])
-def test_exact_quantiles_band_and_fallback(spark, monkeypatch, margin):
-    import numpy as np
+def test_exact_quantiles_of_nothing(spark):
     from quarry.operators import profiling
-    monkeypatch.setattr(profiling, "FULL_NUMBERING_ROWS", 0)  # take the band path
-    if margin is not None:
-        # A zero margin makes most bands miss their ranks, exercising the full-column fallback.
-        monkeypatch.setattr(profiling, "BAND_MARGIN", margin)
-    rng = np.random.default_rng(7)
-    big = np.round(rng.normal(size=20000), 2)  # many ties
-    small = np.array([5.0, 1.0, 3.0])
-    rows = [("big", float(v)) for v in big] + [("small", float(v)) for v in small]
-    long = spark.createDataFrame(rows, "column_name string, value double")
-    got = {r.column_name: (r.a, r.b, r.c) for r in
-           profiling.exact_quantiles(long, [0.25, 0.5, 0.9], names=["a", "b", "c"]).collect()}
-    for name, values in (("big", big), ("small", small)):
-        want = np.percentile(values, [25, 50, 90])
-        assert np.allclose(got[name], want, rtol=0, atol=1e-12), (name, got[name], want)
+    empty = spark.createDataFrame([], "column_name string, value double")
+    assert profiling.exact_quantiles(empty, [0.5], names=["median"]).collect() == []
