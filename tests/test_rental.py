@@ -54,3 +54,22 @@ def test_member_filters_and_weighting(spark):
     extract = rental.join_listings_calendar(listings, cal)
     assert rental.bedroom_prices(extract).collect()[0].avg_price == 125.0
     assert rental.bedroom_counts(extract).collect()[0].listings == 2
+
+
+def test_join_splits_a_listing_that_owns_most_nights(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k"}
+    before = {name: spark.conf.get(name) for name in settings}
+    listings = spark.range(200, numPartitions=4).selectExpr("id", "id AS price")
+    calendar = spark.range(100_000, numPartitions=8).selectExpr(
+        "if(id % 10 < 8, 7, id % 200) AS listing_id", "date_add(date'2016-01-01', cast(id % 366 AS int)) AS date",
+        "'t' AS available", "xxhash64(id) AS price")
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        joined = rental.join_listings_calendar(listings, calendar)
+        joined.collect()
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
