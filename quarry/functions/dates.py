@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,19 +17,9 @@ def utc_date(col: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int"))
 
 
-def parse_date(col: Column | str, fmt: str) -> Column:
-    """Parse text into a date; unparsable text gives NULL."""
-    return F.try_to_timestamp(as_column(col), F.lit(fmt)).cast("date")
-
-
 def week_start(col: Column | str, first_day: str = "sunday") -> Column:
     """The first day of the week containing a date (Sunday by default)."""
     d = as_column(col).cast("date")
     first = _DAY_NUMBER[first_day.lower()]
     back = F.pmod(F.dayofweek(d) - F.lit(first), F.lit(7))
     return F.date_sub(d, back)
-
-
-def stamp_time(now: dt.datetime | None = None) -> Column:
-    """One timestamp for every row of a snapshot; injectable for replay."""
-    return F.current_timestamp() if now is None else F.lit(now).cast("timestamp")

@@ -15,26 +15,12 @@ def percentage(numerator: Column | str, denominator: Column | str) -> Column:
     return F.try_divide(n * F.lit(100.0), d)
 
 
-def cast_column(col: Column | str, type_name: str, lenient: bool = False) -> Column:
-    """Cast strictly (errors raise) or leniently (bad values become NULL)."""
-    c = as_column(col)
-    return c.try_cast(type_name) if lenient else c.cast(type_name)
-
-
 def format_postal_code(col: Column | str, digits: int = 5) -> Column:
     """Zero-pad an integer code to ``digits``; longer codes stay whole."""
     c = as_column(col)
     return F.when(c.isNotNull(), F.format_string(f"%0{digits}d", c.cast("bigint")))
 
 
-def is_missing(col: Column | str, data_type: str) -> Column:
-    """NULL, or NaN for floating-point columns."""
-    c = as_column(col)
-    if data_type in ("double", "float"):
-        return c.isNull() | F.isnan(c)
-    return c.isNull()
-
-
 def present(col: Column | str, data_type: str = "double") -> Column:
     """The value, or NULL where it is missing (NaN counts as missing)."""
     c = as_column(col)

@@ -22,11 +22,6 @@ def strip_characters(col: Column | str, chars: str, side: str = "both") -> Colum
     return trim(c, F.lit(chars))
 
 
-def regex_remove(col: Column | str, pattern: str) -> Column:
-    """Delete every match of a Java regular expression."""
-    return F.regexp_replace(as_column(col), pattern, "")
-
-
 def replace_substrings(col: Column | str, pairs: Iterable[tuple[str, str]]) -> Column:
     """Apply literal substring replacements in the given order."""
     c = as_column(col)

@@ -50,11 +50,6 @@ def running_total(df: DataFrame, partition_by: str | Sequence[str], order_by: st
                                                  right[quote_name(out)])
 
 
-def running_share(running: Column | str, base: Column | str) -> Column:
-    """Running total as a percentage of a base column (NULL on zero base)."""
-    return percentage(running, base)
-
-
 def group_max(df: DataFrame, keys: str | Sequence[str], value: str, out: str) -> DataFrame:
     """Largest ``value`` per group; NULL when all values are NULL."""
     keys = [keys] if isinstance(keys, str) else list(keys)

@@ -88,8 +88,28 @@ def contact_renumber(spark: SparkSession, tables_dir: str) -> DataFrame:
     return renumber_rows(unique, ["row_no"])
 
 
+def flag_counts(contacts: DataFrame) -> DataFrame:
+    """How many rows hold each value of the two flags, exactly as stored; NULL is a value too."""
+    flags = [F.struct(F.lit(c).alias("flag"), F.col(c).alias("value"))
+             for c in ("paying_customer", "do_not_contact")]
+    return contacts.select(F.inline(F.array(*flags))).groupBy("flag", "value").agg(
+        F.count(F.lit(1)).alias("value_count"))
+
+
+def contact_flag_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spellings of both yes/no flags with their frequency, to check before they are standardized."""
+    return flag_counts(_contacts(spark, tables_dir))
+
+
 # Reference SQL (DuckDB).
 
+CONTACT_FLAG_AUDIT_SQL = """
+SELECT 'paying_customer' AS flag, paying_customer AS value, COUNT(*) AS value_count
+FROM contact_list GROUP BY paying_customer
+UNION ALL
+SELECT 'do_not_contact', do_not_contact, COUNT(*) FROM contact_list GROUP BY do_not_contact
+"""
+
 _PHONE_SQL = r"""
 trim(regexp_replace(
   substr(regexp_replace(COALESCE(phone_number, 'nan'), '[^A-Za-z0-9]', '', 'g'), 1, 3) || '-' ||

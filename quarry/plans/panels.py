@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.dates import week_start
 from quarry.functions.numbers import percentage
 from quarry.functions.text import integer_text_status, parse_integer_text
 from quarry.operators.metrics import (group_max, group_peak_rate, latest_per_key,
-                                      ratio_of_sums, running_total)
+                                      ratio_of_sums)
 from quarry.session import work_dir
 from quarry.sources.tables import create_view, read_declared, stage_table, stage_typed_table
 
@@ -38,15 +39,6 @@ def join_panels(cases: DataFrame, vaccinations: DataFrame) -> DataFrame:
     return c.join(v, ["location", "date"], "inner")
 
 
-def running_coverage(joined: DataFrame) -> DataFrame:
-    """Running vaccination total per location and its share of population."""
-    with_total = running_total(joined, "location", "date", "new_vaccinations",
-                               "rolling_people_vaccinated")
-    return with_total.select(
-        *COVERAGE_COLUMNS[:-1],
-        percentage("rolling_people_vaccinated", "population").alias("percent_population_vaccinated"))
-
-
 def coverage_from_panels(cases: DataFrame, vaccinations: DataFrame) -> DataFrame:
     """Running coverage computed without joining the raw panels twice.
 
@@ -173,6 +165,17 @@ def daily_case_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return totals.orderBy("date")
 
 
+def weekly_case_totals(cases: DataFrame) -> DataFrame:
+    """Sums of new cases and deaths per location and week; weeks start on Sunday."""
+    return cases.groupBy("location", week_start("date").alias("week_start")).agg(
+        F.sum("new_cases").alias("new_cases"), F.sum("new_deaths").alias("new_deaths"))
+
+
+def case_reports_weekly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly new cases and deaths of every location, aggregate locations included, for charts."""
+    return weekly_case_totals(read_declared(spark, tables_dir, "case_reports"))
+
+
 def case_reports_load(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Validate the case panel's schema, collapse repeated rows, store it typed.
 
@@ -282,6 +285,12 @@ SELECT date, CAST(SUM(new_cases) AS BIGINT) AS total_cases,
 FROM case_reports WHERE continent IS NOT NULL GROUP BY date
 """
 
+CASE_REPORTS_WEEKLY_ROLLUP_SQL = """
+SELECT location, CAST(date - CAST(dayofweek(date) AS INTEGER) AS DATE) AS week_start,
+       CAST(SUM(new_cases) AS BIGINT) AS new_cases, CAST(SUM(new_deaths) AS BIGINT) AS new_deaths
+FROM case_reports GROUP BY ALL
+"""
+
 CASE_REPORTS_LOAD_SQL = """
 SELECT DISTINCT iso_code, continent, location, date, population, total_cases, new_cases,
        total_deaths, new_deaths, reproduction_rate

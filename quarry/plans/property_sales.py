@@ -79,8 +79,8 @@ def vacant_flag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_sales(filled: DataFrame) -> DataFrame:
-    return find_duplicates(filled, SALE_KEY, "unique_id").select(
-        "unique_id", *SALE_KEY, "row_num")
+    # Numbering writes its rows to the checkpoint folder, so only the reported columns go in.
+    return find_duplicates(filled.select("unique_id", *SALE_KEY), SALE_KEY, "unique_id")
 
 
 def sale_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

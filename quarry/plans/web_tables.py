@@ -139,8 +139,9 @@ def quarantine_pages(pages: DataFrame) -> DataFrame:
     """Pages that cannot feed the table export, with the first reason that applies."""
     failed = ((F.col("http_status").isNull()) | (F.col("http_status") != 200) | F.col("html").isNull())
     status = table_status(usable_pages(pages))
-    marked = pages.select("page_id", "url", "http_status", "html").join(status, "page_id", "left")
-    reason = F.when(failed, F.lit("fetch_failed")).when(~F.col("has_table"), F.lit("no_table"))
+    # The flag is computed before the join, which then carries no page text.
+    marked = pages.select("page_id", "url", "http_status", failed.alias("failed")).join(status, "page_id", "left")
+    reason = F.when(F.col("failed"), F.lit("fetch_failed")).when(~F.col("has_table"), F.lit("no_table"))
     return marked.select("page_id", "url", "http_status", reason.alias("reason")).where(
         F.col("reason").isNotNull())
 

@@ -11,6 +11,7 @@ CASES = [
     ("contact_phone_normalize", contacts.CONTACT_PHONE_NORMALIZE_SQL),
     ("contact_address_split", contacts.CONTACT_ADDRESS_SPLIT_SQL),
     ("contact_exact_duplicates", contacts.CONTACT_EXACT_DUPLICATES_SQL),
+    ("contact_flag_audit", contacts.CONTACT_FLAG_AUDIT_SQL),
     ("contact_renumber", contacts.CONTACT_RENUMBER_SQL),
 ]
 
@@ -98,3 +99,11 @@ def test_workbook_reader(spark, tmp_path):
     (folder / "c.xlsx").write_bytes(_tiny_workbook(["id", "label", "day"], [[4, "z", 1]]))
     with pytest.raises(Exception, match="header"):
         read_workbooks(spark, str(folder), "id bigint, name string, day date").collect()
+
+
+def test_flag_counts_keep_every_spelling(spark):
+    rows = [("Y", "No"), ("Yes", None), ("Y", ""), ("Y ", None)]
+    got = contacts.flag_counts(spark.createDataFrame(rows, "paying_customer string, do_not_contact string"))
+    assert {tuple(r) for r in got.collect()} == {
+        ("paying_customer", "Y", 2), ("paying_customer", "Yes", 1), ("paying_customer", "Y ", 1),
+        ("do_not_contact", "No", 1), ("do_not_contact", "", 1), ("do_not_contact", None, 2)}

@@ -15,6 +15,7 @@ CASES = [
     ("global_case_totals", panels.GLOBAL_CASE_TOTALS_SQL),
     ("daily_case_totals", panels.DAILY_CASE_TOTALS_SQL),
     ("case_reports_load", panels.CASE_REPORTS_LOAD_SQL),
+    ("case_reports_weekly_rollup", panels.CASE_REPORTS_WEEKLY_ROLLUP_SQL),
     ("vaccination_text_audit", panels.VACCINATION_TEXT_AUDIT_SQL),
 ]
 
@@ -62,3 +63,13 @@ def test_schema_check_fails_early(spark, tmp_path):
     bad.write.parquet(str(tmp_path / "case_reports.parquet"))
     with pytest.raises(SchemaMismatch):
         read_declared(spark, str(tmp_path), "case_reports")
+
+
+def test_weekly_totals_start_on_sunday(spark):
+    import datetime as dt
+    rows = [("A", dt.date(2021, 1, 2), 1, None), ("A", dt.date(2021, 1, 3), 10, None),
+            ("A", dt.date(2021, 1, 9), -4, None), ("a", dt.date(2021, 1, 9), None, 2)]
+    cases = spark.createDataFrame(rows, "location string, date date, new_cases long, new_deaths long")
+    assert {tuple(r) for r in panels.weekly_case_totals(cases).collect()} == {
+        ("A", dt.date(2020, 12, 27), 1, None), ("A", dt.date(2021, 1, 3), 6, None),
+        ("a", dt.date(2021, 1, 3), None, 2)}
