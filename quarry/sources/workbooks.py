@@ -7,7 +7,8 @@ touches the driver. A workbook cannot be split, so parallelism is per file.
 
 Cells are converted by the declared schema: numbers to BIGINT/DOUBLE, date
 serials to DATE, text exactly as stored (no trimming), empty cells to NULL.
-A sheet whose header row differs from the declared column names fails the job.
+A sheet whose header row differs from the declared column names, or that has
+cells beyond them, fails the job.
 """
 
 from __future__ import annotations
@@ -31,10 +32,14 @@ PKG_REL_NS = "http://schemas.openxmlformats.org/package/2006/relationships"
 EXCEL_EPOCH = dt.datetime(1899, 12, 30)  # day 0 of the 1900 date system (as corrected by Excel)
 
 _CELL_REF = re.compile(r"([A-Z]+)([0-9]+)")
+_WHOLE_NUMBER = re.compile(r"[+-]?[0-9]+")
+# Sheets store carriage returns and other control characters as _x000D_, and a literal underscore
+# before such a code as _x005F_.
+_ESCAPED = re.compile(r"_x(00[0-7][0-9A-Fa-f])_")
 
 
 class SheetHeaderMismatch(ValueError):
-    """A sheet's header row does not name the declared columns."""
+    """A sheet's header row does not name the declared columns, or a row has cells beyond it."""
 
 
 def _q(tag: str) -> str:
@@ -50,7 +55,13 @@ def _column_index(letters: str) -> int:
 
 def _text_of(node) -> str:
     # Shared and inline strings may be split into rich-text runs.
-    return "".join(t.text or "" for t in node.iter(_q("t")))
+    text = "".join(t.text or "" for t in node.iter(_q("t")))
+    return _ESCAPED.sub(lambda code: chr(int(code[1], 16)), text)
+
+
+def _number(text: str) -> int | float:
+    # Whole numbers stay integers: a float would round those above 2^53.
+    return int(text) if _WHOLE_NUMBER.fullmatch(text.strip()) else float(text)
 
 
 def _sheet_path(z: zipfile.ZipFile, sheet: str | None) -> str:
@@ -94,7 +105,7 @@ def _date_styles(z: zipfile.ZipFile) -> set[int]:
 
 
 def iter_sheet_rows(content: bytes, sheet: str | None = None) -> Iterator[list]:
-    """Rows of one sheet as lists of Python values (str, float, bool, datetime, None)."""
+    """Rows of one sheet as lists of Python values (str, int, float, bool, datetime, None)."""
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         shared = []
         if "xl/sharedStrings.xml" in z.namelist():
@@ -123,7 +134,7 @@ def iter_sheet_rows(content: bytes, sheet: str | None = None) -> Iterator[list]:
                     elif kind == "e" or raw is None:
                         value = None
                     else:
-                        number = float(raw)
+                        number = _number(raw)
                         value = (EXCEL_EPOCH + dt.timedelta(days=number)
                                  if int(cell.get("s", "0")) in dates else number)
                     values[col] = value
@@ -143,7 +154,7 @@ def _convert(value, dtype):
         return str(value)
     if isinstance(dtype, (LongType, IntegerType)):
         if isinstance(value, str):
-            value = float(value) if value.strip() else None
+            value = _number(value) if value.strip() else None
             if value is None:
                 return None
         if isinstance(value, dt.datetime):
@@ -154,11 +165,11 @@ def _convert(value, dtype):
     if isinstance(dtype, DateType):
         if isinstance(value, dt.datetime):
             return value.date()
-        if isinstance(value, float):
+        if isinstance(value, (int, float)):
             return (EXCEL_EPOCH + dt.timedelta(days=value)).date()
         return dt.date.fromisoformat(value.strip()[:10])
     if isinstance(dtype, TimestampType):
-        if isinstance(value, float):
+        if isinstance(value, (int, float)):
             return EXCEL_EPOCH + dt.timedelta(days=value)
         return value if isinstance(value, dt.datetime) else dt.datetime.fromisoformat(value)
     if isinstance(dtype, BooleanType):
@@ -182,9 +193,11 @@ def _decoder(schema: StructType, sheet: str | None, origin: bool, batch_rows: in
                     raise SheetHeaderMismatch(f"{path}: header {header} differs from {names}")
                 out: list[list] = []
                 for sheet_row, row in enumerate(rows, start=2):
-                    cells = (row + [None] * len(names))[:len(names)]
                     if not row:
                         continue
+                    if any(cell is not None for cell in row[len(names):]):
+                        raise SheetHeaderMismatch(f"{path}: row {sheet_row} has cells beyond column {names[-1]}")
+                    cells = row + [None] * (len(names) - len(row))
                     record = [_convert(c, t) for c, t in zip(cells, types)]
                     if origin:
                         record += [path, sheet_row]

@@ -107,3 +107,14 @@ def test_flag_counts_keep_every_spelling(spark):
     assert {tuple(r) for r in got.collect()} == {
         ("paying_customer", "Y", 2), ("paying_customer", "Yes", 1), ("paying_customer", "Y ", 1),
         ("do_not_contact", "No", 1), ("do_not_contact", "", 1), ("do_not_contact", None, 2)}
+
+
+def test_workbook_values_survive(spark, tmp_path):
+    from quarry.sources.workbooks import read_workbooks
+    (tmp_path / "a.xlsx").write_bytes(_tiny_workbook(
+        ["id", "name"], [[9007199254740993, "one_x000D_\ntwo"], [-2, "_x005F_x000D_"]]))
+    got = read_workbooks(spark, str(tmp_path), "id bigint, name string").collect()
+    assert {tuple(r) for r in got} == {(9007199254740993, "one\r\ntwo"), (-2, "_x000D_")}
+    (tmp_path / "b.xlsx").write_bytes(_tiny_workbook(["id", "name"], [[1, "a", "beyond the header"]]))
+    with pytest.raises(Exception, match="beyond column name"):
+        read_workbooks(spark, str(tmp_path), "id bigint, name string").collect()
