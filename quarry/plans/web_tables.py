@@ -4,12 +4,16 @@ cells by their headers, export CSV, and list pages that cannot be used.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import csv
+import io
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.reshape import promote_header
 from quarry.session import work_dir
-from quarry.sources.csv import read_csv, write_csv
 from quarry.sources.fetch import fetch_urls
 from quarry.sources.html import (HEADER_ROW, NO_TABLE_ROW, element_text, table_rows,
                                  table_status)
@@ -18,6 +22,9 @@ from quarry.sources.tables import read_declared, stage_table
 # Elements whose text the element-text job extracts.
 TEXT_TAGS = ["li", "h1"]
 
+# Rows of one exported CSV file, about.
+ROWS_PER_FILE = 100_000
+
 
 def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_declared(spark, tables_dir, "fetched_pages")
@@ -43,55 +50,51 @@ def extracted_rows(pages: DataFrame) -> DataFrame:
     return rows_of(parsed_pages(pages))
 
 
-def _unique_names(names: list[str]) -> list[str]:
-    seen: dict[str, int] = {}
-    out = []
-    for name in names:
-        key = name.lower()
-        seen[key] = seen.get(key, 0) + 1
-        out.append(name if seen[key] == 1 else f"{name}_{seen[key]}")
-    return out
+def _csv_line(fields: Column) -> Column:
+    """All fields quoted, inner quotes doubled, nothing trimmed."""
+    quoted = F.transform(fields, lambda f: F.concat(F.lit('"'), F.replace(f, F.lit('"'), F.lit('""')), F.lit('"')))
+    return F.array_join(quoted, ",")
 
 
-def export_table_csv(rows: DataFrame, folder: str) -> list[tuple[str, list[str]]]:
-    """Write non-ragged rows as CSV, one sub-folder per distinct header list.
+def export_table_csv(rows: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Write non-ragged rows as CSV files that start with the headers exactly as the pages have them.
 
-    Each file starts with a header line (page_id, row_no, then the page's
-    headers); every field is quoted, inner quotes doubled, nothing trimmed.
-    Only the distinct header lists reach the driver.
+    Pages with the same headers share files, about ``rows_per_file`` rows in each:
+    ``csv/table=<headers' digest>/part=<n>/``. A page's own header line has no room for keys, so the Parquet
+    table ``keys`` beside the files says which page and row each record is. All header lists are written by
+    one job, and none of them reaches the driver.
     """
-    good = rows.where(~F.col("ragged"))
-    header_sets = [r.headers for r in good.select("headers").distinct().collect()]
-    exports = []
-    for i, headers in enumerate(sorted(header_sets)):
-        names = _unique_names(["page_id", "row_no"] + list(headers))
-        part = good.where(F.col("headers") == F.array(*[F.lit(h) for h in headers]))
-        ids = part.select(F.col("page_id").cast("string").alias(names[0]),
-                          F.col("row_no").cast("string").alias(names[1]), "cells")
-        table = promote_header(ids, names[2:], keep=names[:2])
-        target = f"{folder}/table-{i:04d}"
-        write_csv(table, target, quote_all=True)
-        exports.append((target, names))
-    return exports
-
-
-def read_table_csv(spark: SparkSession, exports: list[tuple[str, list[str]]]) -> DataFrame:
-    """Read exported table CSVs back as (page_id, row_no, cells), all text."""
-    frames = []
-    for target, names in exports:
-        schema = ", ".join(f"`{n}` STRING" for n in names)
-        df = read_csv(spark, target, schema, multiline=True)
-        frames.append(df.select(F.col(f"`{names[0]}`").cast("bigint").alias("page_id"),
-                                F.col(f"`{names[1]}`").cast("int").alias("row_no"),
-                                # Cells are never NULL: an empty quoted field is empty text.
-                                F.array(*[F.coalesce(F.col(f"`{n}`"), F.lit("")) for n in names[2:]])
-                                .alias("cells")))
-    if not frames:
+    lines = rows.where(~F.col("ragged")).select(
+        "page_id", "row_no", _csv_line(F.col("headers")).alias("header"), _csv_line(F.col("cells")).alias("line"))
+    # The letter keeps folder names from being read back as numbers.
+    named = lines.withColumn("table", F.concat(F.lit("t"), F.md5("header")))
+    sizes = named.groupBy("table").agg(F.ceil(F.count("*") / rows_per_file).alias("parts"))
+    parted = named.join(sizes, "table").withColumn("part", F.pmod(F.xxhash64("page_id"), "parts").cast("int"))
+    # A window group is one file, so its size is bounded.
+    in_file = Window.partitionBy("table", "part").orderBy("page_id", "row_no", "line")
+    placed = parted.withColumn("record_no", F.row_number().over(in_file))
+    placed.select("table", "part", "record_no", "page_id", "row_no").write.mode("overwrite").parquet(f"{folder}/keys")
+    first = F.when(F.col("record_no") == 1, F.concat("header", F.lit("\n"), "line")).otherwise(F.col("line"))
+    (placed.sortWithinPartitions("table", "part", "record_no").select("table", "part", first.alias("value"))
+           .write.mode("overwrite").partitionBy("table", "part").text(f"{folder}/csv"))
+
+
+def _csv_records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    csv.field_size_limit(sys.maxsize)
+    for batch in batches:
+        for text, table, part in batch.itertuples(index=False, name=None):
+            records = list(csv.reader(io.StringIO(text, newline=""), strict=True))[1:]
+            yield pd.DataFrame({"table": table, "part": part, "record_no": range(1, len(records) + 1), "cells": records})
+
+
+def read_table_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Read exported CSV files back as (page_id, row_no, cells), all text."""
+    keys = spark.read.parquet(f"{folder}/keys")
+    if keys.isEmpty():
         return spark.createDataFrame([], "page_id bigint, row_no int, cells array<string>")
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    files = spark.read.text(f"{folder}/csv", wholetext=True).select("value", "table", "part")
+    records = files.mapInPandas(_csv_records, "table string, part int, record_no int, cells array<string>")
+    return records.join(keys, ["table", "part", "record_no"]).select("page_id", "row_no", "cells")
 
 
 def web_table_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -103,7 +106,7 @@ def web_table_export(spark: SparkSession, tables_dir: str, out_dir: str | None =
     target = out_dir or work_dir(spark, "web_table_export")
     parsed = parsed_pages(_pages(spark, tables_dir))
     rows = rows_of(parsed)
-    export_table_csv(rows, f"{target}/csv")
+    export_table_csv(rows, f"{target}/tables")
     rows.where(F.col("ragged")).write.mode("overwrite").parquet(f"{target}/ragged_rows")
     no_table = parsed.where(F.col("row_no") == NO_TABLE_ROW).select("page_id")
     no_table.write.mode("overwrite").parquet(f"{target}/pages_without_table")
@@ -113,8 +116,9 @@ def web_table_export(spark: SparkSession, tables_dir: str, out_dir: str | None =
 def web_table_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the non-ragged table rows as CSV and read them back unchanged."""
     rows = extracted_rows(_pages(spark, tables_dir))
-    exports = export_table_csv(rows, work_dir(spark, "web_table_csv"))
-    return read_table_csv(spark, exports)
+    folder = work_dir(spark, "web_table_csv")
+    export_table_csv(rows, folder)
+    return read_table_csv(spark, folder)
 
 
 def table_cells(rows: DataFrame) -> DataFrame:

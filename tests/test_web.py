@@ -1,3 +1,5 @@
+import csv
+
 import pandas as pd
 import pyarrow.parquet as pq
 
@@ -50,14 +52,27 @@ def test_csv_round_trip(spark, tables):
     assert back == want
 
 
-def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
-    # Made-up cells with commas, quotes, percent signs, padding and line breaks.
-    cells = [' lead, "quoted" ', "50%", "", "two\nlines", "trail "]
-    rows = spark.createDataFrame([(1, 1, ["a", "b", "c", "d", "e"], cells, False)],
-                                 "page_id long, row_no int, headers array<string>, cells array<string>, ragged boolean")
-    exports = web.export_table_csv(rows, str(tmp_path / "csv"))
-    back = web.read_table_csv(spark, exports).collect()
-    assert [list(r.cells) for r in back] == [cells]
+def test_csv_export_keeps_each_page_s_header_line_and_text(spark, tmp_path):
+    # Made-up tables: repeated, clashing, quoted and empty headers; cells with commas, quotes, padding and line breaks.
+    pages = [(1, ["a", "b", "c", "d", "e"], [' lead, "quoted" ', "50%", "", "two\nlines", "trail "]),
+             (2, ["a", "a", "a_2"], ["1", "2", "3"]), (3, ["a", "a", "a_2"], ["x\r\ny", "`", "\\"]),
+             (4, ["`tick`", 'say "hi"', ""], ["", "", ""]), (5, [""], [""]), (6, [], []), (7, ["page_id"], ["7"])]
+    rows = spark.createDataFrame(
+        [(page, n, headers, cells, False) for page, headers, cells in pages for n in (1, 2)] + [(8, 1, ["a"], ["1", "2"], True)],
+        "page_id long, row_no int, headers array<string>, cells array<string>, ragged boolean")
+    web.export_table_csv(rows, str(tmp_path), rows_per_file=2)
+    back = sorted((r.page_id, r.row_no, r.cells) for r in web.read_table_csv(spark, str(tmp_path)).collect())
+    assert back == [(page, n, cells) for page, _, cells in pages for n in (1, 2)]
+    files = [list(csv.reader(path.open(newline=""))) for path in tmp_path.glob("csv/*/*/part-*")]
+    headers = {tuple(headers) for _, headers, _ in pages}
+    assert {tuple(records[0]) for records in files} == headers
+    assert sum(len(records) - 1 for records in files) == 14
+
+
+def test_csv_export_without_rows(spark, tmp_path):
+    rows = spark.createDataFrame([], "page_id long, row_no int, headers array<string>, cells array<string>, ragged boolean")
+    web.export_table_csv(rows, str(tmp_path))
+    assert web.read_table_csv(spark, str(tmp_path)).collect() == []
 
 
 def test_cells_and_quarantine(spark, tables):
