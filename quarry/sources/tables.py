@@ -55,7 +55,8 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
     except AnalysisException as err:
-        if err.getCondition() == "PATH_NOT_FOUND":
+        # A first write that broke off leaves a folder without any table file.
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
 

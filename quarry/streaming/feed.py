@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.plans.quotes import CHANGE_COLUMNS, flatten_responses
+from quarry.plans.quotes import CHANGE_COLUMNS, earliest_responses, flatten_responses, same_request
 from quarry.sources.schemas import QUOTE_POLLS
 from quarry.streaming.epochs import read_epochs, run_to_end, write_epoch
 
@@ -29,7 +29,7 @@ HISTORY_STREAM_COLUMNS = ["response_id", "poll_no", "page_start", "position", "s
                           "name", "symbol", "rank", "quote_usd_price"] + CHANGE_COLUMNS
 
 # Responses may land this long after they were requested and still count in the bars.
-BAR_LATENESS = "2 hours"
+BAR_LATENESS_SECONDS = 2 * 3600
 
 
 def _first_rules(polls: DataFrame) -> DataFrame:
@@ -49,14 +49,12 @@ def feed_batch(store: str):
         checked = _first_rules(batch).persist()
         try:
             usable = checked.where(F.col("reason").isNull())
-            earliest = usable.groupBy("poll_no", "page_start").agg(
-                F.min(F.struct("landed_at", "response_id")).getField("response_id").alias("winner"))
-            candidates = usable.join(earliest, ["poll_no", "page_start"])
-            winners = candidates.where(F.col("response_id") == F.col("winner")).drop("winner")
+            earliest = earliest_responses(usable)
+            winners = usable.join(earliest, same_request() & (F.col("response_id") == F.col("winner")), "left_semi")
             seen = read_epochs(spark, f"{store}/keys", before=epoch)
             if seen is not None:
-                winners = winners.join(seen.select("poll_no", "page_start"),
-                                       ["poll_no", "page_start"], "left_anti")
+                keys = seen.select(F.col("poll_no").alias("of_poll"), F.col("page_start").alias("of_page"))
+                winners = winners.join(keys, same_request(), "left_anti")
             accepted = winners.select(*batch.columns).persist()
             rejected = (checked.where(F.col("reason").isNotNull())
                         .unionByName(usable.join(accepted.select("response_id"), "response_id",
@@ -117,16 +115,16 @@ def emit_closed_hours(spark: SparkSession, store: str, epoch: int) -> None:
     new watermark are merged from their partials and written under this
     epoch; a replayed epoch rewrites the same folder.
     """
-    lateness = F.expr(f"INTERVAL {BAR_LATENESS}")
     upto = read_epochs(spark, f"{store}/partials", up_to=epoch)
-    latest = F.col("close_key").getField("snapshot_time")
+    # Epoch microseconds: local times would be ambiguous at a clock change.
+    latest = F.unix_micros(F.col("close_key").getField("snapshot_time"))
     before, now = upto.agg(F.max(F.when(F.col("epoch") < epoch, latest)), F.max(latest)).first()
     if now is None:
         return
-    hour_end = F.col("hour_start") + F.expr("INTERVAL 1 HOUR")
-    closing = hour_end <= F.lit(now).cast("timestamp") - lateness
+    last_change = F.unix_micros("hour_start") + (3600 + BAR_LATENESS_SECONDS) * 1_000_000
+    closing = last_change <= now
     if before is not None:
-        closing = closing & (hour_end > F.lit(before).cast("timestamp") - lateness)
+        closing = closing & (last_change > before)
     closed = merge_bars(upto.where(closing))
     write_epoch(closed.select("name", "hour_start", "open", "high", "low", "close", "samples"),
                 f"{store}/closed_bars", epoch)

@@ -43,6 +43,24 @@ def test_poll_schedule_is_fixed_interval(spark):
         {dt.timedelta(seconds=600 * k) for k in range(4)}
 
 
+def test_pages_are_requested_when_due_and_only_once(spark, tmp_path):
+    # A made-up clock that only moves when somebody waits; no saved responses, so every request fails.
+    now, waits = [dt.datetime(2026, 3, 2, 9, 5, tzinfo=dt.timezone.utc).timestamp()], []
+
+    def wait(seconds):
+        waits.append(seconds)
+        now[0] += seconds
+
+    transport, folder = FolderTransport(str(tmp_path / "saved")), str(tmp_path / "landed")
+    plan = quotes.poll_schedule(spark, dt.datetime(2026, 3, 2, 9, tzinfo=dt.timezone.utc), 600, 3, [1, 16])
+    landed = quotes.land_when_due(plan, transport, "https://feed.example.test/v1", folder, lambda: now[0], wait)
+    assert waits == [300, 600]
+    assert sorted((r.poll_no, r.page_start) for r in landed.collect()) == [(n, p) for n in range(3) for p in (1, 16)]
+    longer = quotes.poll_schedule(spark, dt.datetime(2026, 3, 2, 9, tzinfo=dt.timezone.utc), 600, 4, [1, 16])
+    assert quotes.land_when_due(longer, transport, "https://feed.example.test/v1", folder, lambda: now[0], wait).count() == 8
+    assert waits == [300, 600, 600]
+
+
 def test_table_cells_match_plain_python(spark, tables):
     pages = pq.read_table(f"{tables}/fetched_pages.parquet").to_pandas()
     pages = pages[(pages.http_status == 200) & pages.html.notna()]
