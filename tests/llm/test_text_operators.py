@@ -207,6 +207,23 @@ def test_repeated_passages_leave_only_their_first_place(spark, empty):
     assert sentence_spans.cut_repeated_passages(empty).count() == 0
 
 
+def test_passages_inside_long_sentences_are_cut(spark):
+    passage = [f"p{k}" for k in range(51)]
+    rows = [(0, " ".join([*(f"a{k}" for k in range(33)), *passage, *(f"b{k}" for k in range(40))]))]
+    rows += [(n, " ".join([*(f"c{n}x{k}" for k in range(n)), *passage, *(f"d{n}x{k}" for k in range(60 - n))])) for n in range(1, 60)]
+    found = by_id(sentence_spans.cut_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert found[0]["text"] == rows[0][1]
+    for n, text in rows[1:]:
+        left = found[n]["text"].split()
+        assert len(set(passage) - set(left)) >= 20 and set(text.split()) - set(left) <= set(passage)
+        assert (found[n]["n_sentences"], found[n]["n_removed"]) == (1, 1)
+
+
+def test_overlapping_repeats_keep_their_first_place(spark):
+    row = sentence_spans.cut_repeated_passages(spark.createDataFrame([(1, "long " * 300)], "doc_id long, text string")).first()
+    assert row["text"] == "long " * 20
+
+
 def test_quality_ranks_held_out_texts(spark, empty):
     rng = np.random.default_rng(5)
     junk = [" | ".join(rng.choice(["buy", "now", "free"], 30)) for _ in range(40)]
