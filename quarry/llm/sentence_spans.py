@@ -54,11 +54,17 @@ def pieces(text: bytes, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.n
 
 
 def runs(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, first word and end of the shortest long enough run from each piece on."""
+    """Hash, first word and end of the shortest long enough runs that start or end at each piece, in order.
+
+    Both kinds together cover every piece of a repeated run, also when unlike text follows its last pieces.
+    """
     bounds = np.append(first, len(words))
-    last = np.searchsorted(bounds, first + MIN_WORDS)
-    whole = last < len(bounds)
-    start, end = first[whole], bounds[last[whole]]
+    numbers = np.arange(len(bounds))
+    last = np.searchsorted(bounds, bounds + MIN_WORDS)
+    start = np.searchsorted(bounds, bounds - MIN_WORDS, "right") - 1
+    onward, back = last < len(bounds), start >= 0
+    both = np.unique(np.concatenate([numbers[onward] * len(bounds) + last[onward], start[back] * len(bounds) + numbers[back]]))
+    start, end = bounds[both // len(bounds)], bounds[both % len(bounds)]
     powers = np.cumprod(np.full(len(words), _BASE, np.uint64))
     inverses = np.cumprod(np.full(len(words), _INVERSE, np.uint64))
     sums = np.append(np.uint64(0), np.cumsum(mix(words) * powers))

@@ -219,6 +219,13 @@ def test_passages_inside_long_sentences_are_cut(spark):
         assert (found[n]["n_sentences"], found[n]["n_removed"]) == (1, 1)
 
 
+def test_short_sentences_at_the_end_of_a_passage_are_cut(spark):
+    passage = " ".join(f"Sentence {k} of the passage tells about item {k * k} at length." for k in range(5)) + " It ends. So it does. Quite."
+    rows = [(1, f"{passage} One text goes on like this."), (2, f"{passage} Another has its own words here."), (3, f"Before. {passage}")]
+    found = by_id(sentence_spans.cut_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [found[k]["text"] for k in (1, 2, 3)] == [rows[0][1], "Another has its own words here.", "Before. "]
+
+
 def test_overlapping_repeats_keep_their_first_place(spark):
     row = sentence_spans.cut_repeated_passages(spark.createDataFrame([(1, "long " * 300)], "doc_id long, text string")).first()
     assert row["text"] == "long " * 20
