@@ -29,8 +29,8 @@ SAMPLE_ROWS = 50_000
 def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path: Column | None = None) -> DataFrame:
     """Every key-like string of every text with its features.
 
-    Returns ``id_col``, ``word_no`` (the place of its word in the text), ``candidate`` (the first such string of
-    the word), ``path`` and the columns of ``FEATURES``. NULL and empty texts have no candidates; a NULL path
+    Returns ``id_col``, ``word_no`` (the place of its word in the text), ``match_no`` (its place among such strings of
+    the word), ``candidate``, ``path`` and the columns of ``FEATURES``. NULL and empty texts have no candidates; a NULL path
     counts as an empty one.
     """
     words = docs.select(F.col(id_col).alias("_id"), (F.lit(None) if path is None else path).cast("string").alias("path"),
@@ -39,7 +39,13 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     near = F.array_join(F.slice("_words", F.greatest(F.lit(1), F.col("word_no") - 2), F.least(F.lit(3), F.col("word_no"))), " ")
     found = words.where(F.size("_words") > 0).select("*", F.explode(place).alias("word_no")).select(
         "_id", "path", "word_no", F.get("_words", F.col("word_no")).alias("_word"),
-        F.when(F.col("word_no") > 0, near).otherwise("").alias("_near")).withColumn("candidate", F.regexp_extract("_word", KEY, 0))
+        F.when(F.col("word_no") > 0, near).otherwise("").alias("_near")).select(
+        "_id", "path", "word_no", "_near", F.regexp_extract_all("_word", F.lit(KEY), F.lit(0)).alias("_keys"), F.split("_word", KEY).alias("_gaps"))
+    # Of its own word, a candidate sees what stands around it, back to the candidate before, which may be its name.
+    around = F.transform("_keys", lambda key, k: F.struct(key.alias("candidate"), F.concat(
+        F.coalesce(F.get("_keys", k - 1), F.lit("")), F.get("_gaps", k), key, F.get("_gaps", k + 1)).alias("_word")))
+    found = found.select("_id", "path", "word_no", "_near", F.posexplode(around).alias("match_no", "_match")).select(
+        "_id", "path", "word_no", "_near", "match_no", "_match.*")
     length, kinds = F.length("candidate"), F.regexp_replace(F.regexp_replace(F.regexp_replace(
         F.col("candidate"), "[a-z]+", "a"), "[A-Z]+", "A"), "[0-9]+", "0")
     rest = F.regexp_replace(F.lower("candidate"), "|".join(sorted(WORD_PARTS, key=len, reverse=True)), "")
@@ -52,7 +58,7 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         "secret_near": F.regexp_like(F.concat_ws(" ", "_near", "_word"), F.lit(SECRET_WORDS)),
         "dummy_near": F.regexp_like(F.col("_near"), F.lit(DUMMY_WORDS)),
         "assigned": F.regexp_like(F.concat_ws(" ", "_near", "_word"), F.lit(r"[=:]\s*[\"']?" + KEY))}
-    return found.select(F.col("_id").alias(id_col), "word_no", "candidate", "path", *[
+    return found.select(F.col("_id").alias(id_col), "word_no", "match_no", "candidate", "path", *[
         column.cast("double").alias(name) for name, column in measured.items()])
 
 
@@ -62,7 +68,7 @@ def fit_forest(findings: DataFrame, trees: int = 20, depth: int = 6, sample_rows
     At most ``sample_rows`` findings of each kind are used, picked by hash, so that rare secrets count too.
     There must be a finding of some kind.
     """
-    order = F.xxhash64("candidate", "word_no")
+    order = F.xxhash64("candidate", "word_no", "match_no")
     kinds = [findings.where(F.col("is_secret") == kind).orderBy(order).limit(sample_rows) for kind in (True, False)]
     rows = kinds[0].union(kinds[1]).select(*FEATURES, F.col("is_secret").cast("double").alias("label"))
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=11)
@@ -73,9 +79,9 @@ def scan_secrets(docs: DataFrame, model: PipelineModel, id_col: str = "doc_id",
                  path: Column | None = None, threshold: float = 0.5) -> DataFrame:
     """Every candidate of every text with the forest's verdict.
 
-    Returns ``id_col``, ``word_no``, ``candidate``, ``probability`` and ``is_secret``. Rows that repeat are
+    Returns ``id_col``, ``word_no``, ``match_no``, ``candidate``, ``probability`` and ``is_secret``. Rows that repeat are
     scanned each on their own.
     """
     scored = model.transform(candidates(docs, id_col, text_col, path))
     chance = F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0))
-    return scored.select(id_col, "word_no", "candidate", chance.alias("probability"), (chance >= threshold).alias("is_secret"))
+    return scored.select(id_col, "word_no", "match_no", "candidate", chance.alias("probability"), (chance >= threshold).alias("is_secret"))

@@ -291,3 +291,14 @@ def test_forest_tells_keys_from_long_words(spark, empty):
     verdicts = secret_scan.scan_secrets(docs, model).where("doc_id % 2 = 1").collect()
     assert all(row["is_secret"] == (row["doc_id"] < 100) for row in verdicts) and len(verdicts) == 60
     assert secret_scan.scan_secrets(empty, model).count() == 0
+
+
+def test_every_key_of_a_word_is_a_candidate(spark):
+    # All credentials and addresses here are made up for the test.
+    one, two = "q7Zr" * 6, "0f9e8d7c" * 4
+    rows = [(1, f'see {{"id":"{one}","token":"{two}"}} now'), (2, f"https://made-up.test/a-long-path/of-a-page?t={two}"), (3, f"{one}.{two}="),
+            (4, f"key={one}")]
+    found = secret_scan.candidates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((row["doc_id"], row["word_no"], row["match_no"], row["candidate"]) for row in found) == [
+        (1, 1, 0, one), (1, 1, 1, two), (2, 0, 0, "test/a-long-path/of-a-page"), (2, 0, 1, two), (3, 0, 0, one), (3, 0, 1, two + "="), (4, 0, 0, one)]
+    assert {(row["doc_id"], row["match_no"]) for row in found if row["secret_near"]} == {(1, 0), (1, 1), (4, 0)}
