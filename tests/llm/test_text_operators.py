@@ -194,6 +194,32 @@ def test_compression_rules(docs, spark, empty):
     assert compression_rules.judge_texts(empty).count() == 0
 
 
+def test_noise_and_repetition_fail_at_every_length(spark):
+    # Noise and repetitive text are made up for the test.
+    rng = np.random.default_rng(4)
+    letters = list("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789")
+    sizes = [600, 1000, 2000, 4500, 9000, 20_000, 40_000, 90_000, 180_000]
+    noise = [" ".join("".join(rng.choice(letters, 8)) for _ in range(size // 9)) for size in sizes]
+    hexadecimal = [" ".join("".join(rng.choice(letters[:6] + letters[52:], 8)) for _ in range(size // 9)) for size in sizes[4:]]
+    phrases = [" ".join(f"{a}{b}" for a, b in zip(rng.choice(["the same", "an equal"], 12), rng.integers(0, 40, 12))) for _ in range(4000)]
+    repetitive = [" ".join(phrases)[:size] for size in sizes]
+    rows = list(enumerate(noise + hexadecimal + repetitive))
+    found = by_id(compression_rules.judge_texts(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert not [(k, len(text), found[k]["whole_ratio"]) for k, text in rows if found[k]["kept"]]
+    assert not any(found[k]["base_failed"] for k in range(len(noise + hexadecimal)))
+
+
+def test_fitted_limits_follow_the_corpus(spark):
+    rng = np.random.default_rng(6)
+    prose = [(k, " ".join(rng.choice([f"word{n}" for n in range(300)], 150))) for k in range(250)]
+    docs = spark.createDataFrame(prose, "doc_id long, text string")
+    fitted = compression_rules.fit_bands(docs, docs)
+    changed = [(new, old) for new, old in zip(fitted, compression_rules.BANDS) if new != old]
+    assert len(changed) == 1 and changed[0][0][0] == 800
+    assert compression_rules.judge_texts(docs, bands=fitted).where("kept").count() == 250
+    assert compression_rules.fit_bands(docs, docs.limit(0)) == compression_rules.BANDS
+
+
 def test_repeated_passages_leave_only_their_first_place(spark, empty):
     passage = " ".join(f"Sentence {k} of the passage tells about item {k * k} at length." for k in range(6))
     rows = [(1, f"Intro one stands alone here. {passage} End one."), (2, f"Another start without relation. {passage}\nEnd two."),
