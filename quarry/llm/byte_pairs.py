@@ -12,6 +12,7 @@ import base64
 import os
 from collections.abc import Iterator
 from functools import cache
+from itertools import islice
 
 import duckdb
 import numpy as np
@@ -24,9 +25,9 @@ from pyspark.sql import functions as F
 #: Contractions, letters, numbers, other signs, and white space; one space belongs to the word after it.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words whose tokens a worker remembers before it starts afresh.
-KNOWN_WORDS = 1_000_000
-#: Bytes of new words, or tokens to decode, in one query.
-QUERY_ROWS = 2_000_000
+KNOWN_WORDS = 600_000
+#: Bytes of new words, or tokens to decode, in one query. The recursion keeps the rows of all its rounds.
+QUERY_ROWS = 100_000
 
 # Equal pairs of one word merge together, as if one after the other: of pairs that overlap, every second one. That
 # needs merges that cannot make an earlier pair possible; those that can ("alone") go one at a time.
@@ -117,11 +118,11 @@ class Encoder:
         return self.pattern.findall(text)
 
     def learn(self, words: list[str]) -> None:
-        """Find the tokens of new words."""
+        """Find the tokens of new words, which stand last among the known ones."""
         encoded = [word.encode() for word in words]
-        ends = np.cumsum([len(word) for word in encoded])
-        part = np.concatenate([[0], np.flatnonzero(np.diff(ends // QUERY_ROWS)) + 1, [len(words)]])
-        for start, end in zip(part, part[1:]):
+        part = np.cumsum([len(word) for word in encoded]) // QUERY_ROWS
+        for number in np.unique(part):
+            start, end = np.searchsorted(part, [number, number + 1])
             sizes = np.array([len(word) for word in encoded[start:end]])
             word = np.repeat(np.arange(len(sizes)), sizes)
             self.database.register("symbols", pa.table({
@@ -130,19 +131,18 @@ class Encoder:
             found = self.database.sql(MERGE).to_arrow_table()["ids"].combine_chunks()
             self.ids.append(found.flatten().to_numpy().astype(np.int32))
             self.sizes.append(found.value_lengths().to_numpy().astype(np.int64))
-        self.known |= zip(words, range(len(self.known), len(self.known) + len(words)))
 
     def encode(self, texts: list[str]) -> pa.Array:
         """The token ids of each text."""
         if len(self.known) > KNOWN_WORDS:
             self.forget()
-        split = [self.words(text) for text in texts]
-        if new := list({word for words in split for word in words if word not in self.known}):
-            self.learn(new)
+        known, before = self.known, len(self.known)
+        split = [np.array([known.setdefault(word, len(known)) for word in self.words(text)], np.int64) for text in texts]
+        if len(known) > before:
+            self.learn(list(islice(known, before, None)))
         self.ids, self.sizes = [np.concatenate(self.ids)], [np.concatenate(self.sizes)]
         starts, lists = np.cumsum(self.sizes[0]) - self.sizes[0], []
-        for words in split:
-            place = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        for place in split:
             sizes = self.sizes[0][place]
             lists.append(self.ids[0][np.repeat(starts[place] - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())])
         return pa.array(lists, pa.list_(pa.int32()))
