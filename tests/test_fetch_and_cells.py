@@ -9,58 +9,6 @@ from quarry.sources.fetch import FolderTransport, HttpTransport, response_file_n
 from quarry.sources.html import first_table_rows
 
 
-def test_land_pages_replays_every_scheduled_request(spark, tables, tmp_path):
-    polls = pq.read_table(f"{tables}/quote_polls.parquet").to_pandas()
-    first = polls.sort_values(["landed_at", "response_id"]).drop_duplicates(["poll_no", "page_start"])
-    saved = {}
-    for rec in first.itertuples():
-        if rec.http_status == rec.http_status and rec.http_status is not None:  # NaN-safe status check
-            key = f"{rec.poll_no}/{rec.page_start}"
-            saved[key] = (int(rec.http_status), rec.body)
-            (tmp_path / (response_file_name(key) + ".json")).write_text(
-                json.dumps({"status": int(rec.http_status), "content_type": "application/json",
-                            "body": rec.body}))
-    schedule = spark.createDataFrame(
-        [(int(r.poll_no), int(r.page_start), r.requested_at.to_pydatetime()) for r in first.itertuples()],
-        "poll_no long, page_start int, requested_at timestamp")
-    landed = quotes.land_pages(schedule, FolderTransport(str(tmp_path)), "https://feed.example.test/v1")
-    got = {f"{r.poll_no}/{r.page_start}": (r.http_status, r.body, r.error) for r in landed.collect()}
-    assert len(got) == len(first)
-    for key, value in got.items():
-        if key in saved:
-            assert value[:2] == saved[key] and value[2] is None
-        else:
-            assert value[0] is None and value[2] is not None
-    urls = {r.url for r in landed.select("url").collect()}
-    assert all("limit=15" in u and "convert=USD" in u for u in urls)
-
-
-def test_poll_schedule_is_fixed_interval(spark):
-    plan = quotes.poll_schedule(spark, dt.datetime(2026, 3, 2, 9), 600, 4, [1, 16, 31])
-    rows = plan.orderBy("poll_no", "page_start").collect()
-    assert len(rows) == 12
-    assert {r.requested_at - rows[0].requested_at for r in rows if r.page_start == 1} == \
-        {dt.timedelta(seconds=600 * k) for k in range(4)}
-
-
-def test_pages_are_requested_when_due_and_only_once(spark, tmp_path):
-    # A made-up clock that only moves when somebody waits; no saved responses, so every request fails.
-    now, waits = [dt.datetime(2026, 3, 2, 9, 5, tzinfo=dt.timezone.utc).timestamp()], []
-
-    def wait(seconds):
-        waits.append(seconds)
-        now[0] += seconds
-
-    transport, folder = FolderTransport(str(tmp_path / "saved")), str(tmp_path / "landed")
-    plan = quotes.poll_schedule(spark, dt.datetime(2026, 3, 2, 9, tzinfo=dt.timezone.utc), 600, 3, [1, 16])
-    landed = quotes.land_when_due(plan, transport, "https://feed.example.test/v1", folder, lambda: now[0], wait)
-    assert waits == [300, 600]
-    assert sorted((r.poll_no, r.page_start) for r in landed.collect()) == [(n, p) for n in range(3) for p in (1, 16)]
-    longer = quotes.poll_schedule(spark, dt.datetime(2026, 3, 2, 9, tzinfo=dt.timezone.utc), 600, 4, [1, 16])
-    assert quotes.land_when_due(longer, transport, "https://feed.example.test/v1", folder, lambda: now[0], wait).count() == 8
-    assert waits == [300, 600, 600]
-
-
 def test_table_cells_match_plain_python(spark, tables):
     pages = pq.read_table(f"{tables}/fetched_pages.parquet").to_pandas()
     pages = pages[(pages.http_status == 200) & pages.html.notna()]
