@@ -107,6 +107,21 @@ def renumber_rows(df: DataFrame, order_by: Sequence[str], out: str = "row_index"
     return numbered.select(out, *[quote_name(c) for c in df.columns])
 
 
+def with_previous(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], columns: dict[str, str]) -> DataFrame:
+    """Rows that have an earlier one in their group of ``keys``, with columns of the row just before.
+
+    ``order_by`` must make the order total; ``columns`` maps columns of the earlier row to new names. Rows are numbered
+    across range partitions and each joins number - 1, so a group of any size is spread over many tasks.
+    """
+    numbered = ordinal_within_groups(df, keys, order_by, "__turn")
+    earlier = numbered.select((F.col("__turn") + 1).alias("__next_turn"), *[F.col(quote_name(c)).alias(out) for c, out in columns.items()],
+                              *[F.col(quote_name(k)).alias(f"__next_{i}") for i, k in enumerate(keys)])
+    same = F.col("__turn") == F.col("__next_turn")
+    for i, k in enumerate(keys):
+        same = same & F.col(quote_name(k)).eqNullSafe(F.col(f"__next_{i}"))
+    return numbered.join(earlier, same).select(*[quote_name(c) for c in df.columns], *[quote_name(out) for out in columns.values()])
+
+
 def find_duplicates(df: DataFrame, keys: Sequence[str], order_by: str,
                     out: str = "row_num") -> DataFrame:
     """Rows after the first of each key group, with their number in the group.

@@ -23,7 +23,7 @@ COVERAGE_COLUMNS = ["continent", "location", "date", "population", "new_vaccinat
 COVERAGE_STAGED_TYPES = {"population": "decimal(18,0)", "new_vaccinations": "decimal(18,0)",
                          "rolling_people_vaccinated": "decimal(18,0)"}
 
-COVERAGE_VIEW = "percent_population_vaccinated"
+COVERAGE_VIEW = "running_coverage"
 
 
 def join_panels(cases: DataFrame, vaccinations: DataFrame) -> DataFrame:
@@ -89,6 +89,41 @@ def vaccination_running_coverage(spark: SparkSession, tables_dir: str,
     return create_view(view, COVERAGE_VIEW)
 
 
+# The query behind the lasting view. Totals come from one row per location and date, as in coverage_from_panels.
+COVERAGE_VIEW_QUERY = r"""
+WITH cases AS (
+  SELECT continent, location, date, population FROM parquet.`{cases}` WHERE continent IS NOT NULL
+), doses AS (
+  SELECT location, date, CASE WHEN regexp_like(trimmed, r'^[+-]?[0-9]+(\.0*)?$')
+         THEN try_cast(regexp_extract(trimmed, r'^([+-]?[0-9]+)', 1) AS BIGINT) END AS new_vaccinations
+  FROM (SELECT location, date, regexp_replace(new_vaccinations, r'^\s+|\s+$', '') AS trimmed FROM parquet.`{vaccinations}`)
+), totals AS (
+  SELECT location, date, sum(day_sum * case_rows) OVER (PARTITION BY location ORDER BY date
+         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS rolling_people_vaccinated
+  FROM (SELECT location, date, count(*) AS case_rows FROM cases GROUP BY location, date)
+  JOIN (SELECT location, date, sum(new_vaccinations) AS day_sum FROM doses GROUP BY location, date) USING (location, date)
+)
+SELECT continent, location, date, population, new_vaccinations, rolling_people_vaccinated
+FROM cases JOIN doses USING (location, date) LEFT JOIN totals USING (location, date)
+"""
+
+
+def store_coverage_view(spark: SparkSession, cases: str, vaccinations: str, name: str = "vaccination_coverage") -> None:
+    """Create or replace a catalog view of running vaccinations over two Parquet tables, given by path.
+
+    The catalog keeps the query, so the view always shows the tables' present rows, in any session.
+    """
+    quoted = {"cases": cases.replace("`", "``"), "vaccinations": vaccinations.replace("`", "``")}
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {COVERAGE_VIEW_QUERY.format(**quoted)}")
+
+
+def vaccination_coverage_view(spark: SparkSession, tables_dir: str, name: str = "vaccination_coverage") -> DataFrame:
+    """Store the running vaccination query as a lasting view and read it from a session of its own."""
+    folder = tables_dir.rstrip("/")
+    store_coverage_view(spark, f"{folder}/case_reports.parquet", f"{folder}/vaccination_reports.parquet", name)
+    return spark.newSession().table(name)
+
+
 def latest_vaccination_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each location's coverage on its latest date, ranked by share."""
     cases = read_declared(spark, tables_dir, "case_reports")
@@ -232,6 +267,8 @@ SELECT continent, location, date, population, new_vaccinations, rolling_people_v
 FROM r
 """
 
+VACCINATION_COVERAGE_VIEW_SQL = f"SELECT * EXCLUDE (percent_population_vaccinated) FROM ({VACCINATION_RUNNING_COVERAGE_SQL})"
+
 LATEST_VACCINATION_COVERAGE_SQL = f"""
 WITH cov AS ({VACCINATION_RUNNING_COVERAGE_SQL}),
 last AS (SELECT location, MAX(date) AS last_date FROM cov GROUP BY location)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quarry.functions.dates import utc_date
 from quarry.functions.text import recode_values, split_at_first, split_from_right
 from quarry.operators.cleaning import (dedupe_keep_first, fill_from_peers, find_duplicates,
-                                       peer_candidates)
+                                       peer_candidates, with_previous)
 from quarry.operators.metrics import value_counts
 from quarry.session import work_dir
 from quarry.sources.tables import read_declared, stage_table
@@ -97,9 +97,24 @@ def sale_dedupe(spark: SparkSession, tables_dir: str, target: str | None = None)
     return stage_table(firsts, target or work_dir(spark, "property_sales_deduped"))
 
 
-def clean_sales(sales: DataFrame) -> DataFrame:
-    """Date only, filled and split addresses, standard flag, columns dropped."""
-    filled = filled_sales(sales)
+def resale_changes(sales: DataFrame) -> DataFrame:
+    """Every sale of a parcel that was sold before: days held and change of price since the sale before."""
+    resales = with_previous(sales.select("unique_id", "parcel_id", "sale_date", "sale_price"), ["parcel_id"], ["sale_date", "unique_id"], {
+        "unique_id": "previous_unique_id", "sale_date": "previous_date", "sale_price": "previous_price"})
+    price, previous = F.col("sale_price").cast("double"), F.col("previous_price").cast("double")
+    return resales.select(
+        "unique_id", "parcel_id", "previous_unique_id", utc_date("sale_date").alias("sale_date"),
+        F.date_diff(utc_date("sale_date"), utc_date("previous_date")).alias("days_held"), "previous_price", "sale_price",
+        F.try_divide((price - previous) * 100, previous).alias("price_change_pct"))
+
+
+def parcel_resale_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each resold parcel was held and how its price changed; sales recorded twice count once."""
+    return resale_changes(sale_dedupe(spark, tables_dir))
+
+
+def clean_sales(filled: DataFrame) -> DataFrame:
+    """Date only, split addresses, standard flag, columns dropped; addresses must be filled already."""
     cleaned = split_owner_address(split_property_address(filled)).withColumns({
         "sale_date_converted": utc_date("sale_date"),
         "sold_as_vacant": recode_values("sold_as_vacant", VACANT_FLAG_CODES),
@@ -115,10 +130,10 @@ def clean_sales(sales: DataFrame) -> DataFrame:
 def property_sales_cleanup(spark: SparkSession, tables_dir: str, target: str | None = None,
                            duplicates_target: str | None = None) -> DataFrame:
     """Cleaned sales table (new location), plus the duplicate report beside it."""
-    sales = _sales(spark, tables_dir)
-    duplicate_sales(filled_sales(sales)).write.mode("overwrite").parquet(
+    filled = stage_table(filled_sales(_sales(spark, tables_dir)), work_dir(spark, "property_sales_filled"))
+    duplicate_sales(filled).write.mode("overwrite").parquet(
         duplicates_target or work_dir(spark, "property_sales_duplicates"))
-    return stage_table(clean_sales(sales), target or work_dir(spark, "property_sales_clean"))
+    return stage_table(clean_sales(filled), target or work_dir(spark, "property_sales_clean"))
 
 
 # Reference SQL (DuckDB) for the jobs above.
@@ -188,6 +203,18 @@ SELECT unique_id, parcel_id, land_use, property_address, sale_date, sale_price,
 FROM numbered WHERE row_num = 1
 """
 
+PARCEL_RESALE_CHANGES_SQL = f"""
+WITH sales AS ({SALE_DEDUPE_SQL}),
+ordered AS (
+  SELECT *, lag(unique_id) OVER w AS previous_unique_id, lag(sale_price) OVER w AS previous_price, lag(sale_date) OVER w AS previous_date
+  FROM sales WINDOW w AS (PARTITION BY parcel_id ORDER BY sale_date, unique_id)
+)
+SELECT unique_id, parcel_id, previous_unique_id, CAST(sale_date AS DATE) AS sale_date,
+       CAST(date_diff('day', CAST(previous_date AS DATE), CAST(sale_date AS DATE)) AS INTEGER) AS days_held, previous_price, sale_price,
+       (CAST(sale_price AS DOUBLE) - CAST(previous_price AS DOUBLE)) * 100 / NULLIF(CAST(previous_price AS DOUBLE), 0) AS price_change_pct
+FROM ordered WHERE previous_unique_id IS NOT NULL
+"""
+
 PROPERTY_SALES_CLEANUP_SQL = _FILLED_SQL + f"""
 SELECT unique_id, parcel_id, land_use, CAST(sale_date AS DATE) AS sale_date_converted,
        sale_price, legal_reference,

@@ -13,6 +13,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.text import trim_whitespace
+from quarry.operators.reshape import columns_by_header
 from quarry.session import work_dir
 from quarry.sources.fetch import fetch_urls
 from quarry.sources.html import (HEADER_ROW, NO_TABLE_ROW, element_text, table_rows,
@@ -72,7 +74,7 @@ def export_table_csv(rows: DataFrame, folder: str, rows_per_file: int = ROWS_PER
     parted = named.join(sizes, "table").withColumn("part", F.pmod(F.xxhash64("page_id"), "parts").cast("int"))
     # A window group is one file, so its size is bounded.
     in_file = Window.partitionBy("table", "part").orderBy("page_id", "row_no", "line")
-    placed = parted.withColumn("record_no", F.row_number().over(in_file))
+    placed = stage_table(parted.withColumn("record_no", F.row_number().over(in_file)), f"{folder}/numbered")
     placed.select("table", "part", "record_no", "page_id", "row_no").write.mode("overwrite").parquet(f"{folder}/keys")
     first = F.when(F.col("record_no") == 1, F.concat("header", F.lit("\n"), "line")).otherwise(F.col("line"))
     (placed.sortWithinPartitions("table", "part", "record_no").select("table", "part", first.alias("value"))
@@ -134,6 +136,48 @@ def web_table_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table_cells(table_rows(usable_pages(_pages(spark, tables_dir))))
 
 
+# Column of the company table -> header of the page tables.
+COMPANY_HEADERS = {"position": "Position", "company": "Company", "sector": "Sector", "turnover_m": "Turnover (m)",
+                   "change_pct": "Change", "staff": "Staff", "base_city": "Base city"}
+
+# Its numbers: type, and what may stand behind the digits.
+COMPANY_NUMBERS = {"position": ("bigint", ""), "turnover_m": ("double", r"(\.[0-9]+)?"),
+                   "change_pct": ("double", r"(\.[0-9]+)?"), "staff": ("bigint", "")}
+
+
+def company_rows(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The typed company table of extracted table rows, and the cells that should be numbers but are not.
+
+    Only complete rows of tables with the header ``Company`` count. Footnote marks and outer white space go;
+    what is then empty is NULL. Commas may group digits, and a change may end in ``%``. The second table has
+    ``page_id``, ``row_no``, ``column_name`` and ``value``.
+    """
+    complete = rows.where(~F.col("ragged") & F.array_contains("headers", COMPANY_HEADERS["company"]))
+    found = columns_by_header(complete, COMPANY_HEADERS, keep=["page_id", "row_no"])
+    text = found.withColumns({name: F.nullif(trim_whitespace(F.regexp_replace(name, r"\[[0-9]+\]", "")), F.lit(""))
+                              for name in COMPANY_HEADERS})
+    numbers = {}
+    for name, (kind, tail) in COMPANY_NUMBERS.items():
+        digits = F.replace(name, F.lit(","), F.lit(""))
+        if name == "change_pct":
+            digits = F.regexp_replace(digits, "%$", "")
+        numbers[name] = F.when(F.regexp_like(digits, F.lit(f"^[+-]?[0-9]+{tail}\\z")), digits.try_cast(kind))
+    unreadable = F.filter(F.array(*[
+        F.struct(F.lit(name).alias("column_name"), F.col(name).alias("value"), number.isNull().alias("bad"))
+        for name, number in numbers.items()]), lambda cell: cell["bad"] & cell["value"].isNotNull())
+    rejected = text.select("page_id", "row_no", F.explode(unreadable).alias("cell")).select(
+        "page_id", "row_no", "cell.column_name", "cell.value")
+    return text.withColumns(numbers), rejected
+
+
+def company_table_build(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One typed table from the company tables of all fetched pages, with a quarantine for unreadable numbers."""
+    target = out_dir or work_dir(spark, "company_table")
+    companies, rejected = company_rows(extracted_rows(_pages(spark, tables_dir)))
+    stage_table(rejected, f"{target}/unreadable_cells")
+    return stage_table(companies, f"{target}/companies")
+
+
 def web_element_text(spark: SparkSession, tables_dir: str, tags: list[str] | None = None) -> DataFrame:
     """Text of every list item and top heading of each usable page."""
     return element_text(usable_pages(_pages(spark, tables_dir)), tags or TEXT_TAGS)

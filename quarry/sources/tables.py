@@ -102,8 +102,3 @@ def create_view(df: DataFrame, name: str) -> DataFrame:
     """Register ``df`` under ``name`` and return the frame selecting from it."""
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)
-
-
-def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Store all rows of ``df`` once in the shared work folder and read them back."""
-    return stage_table(df, work_dir(df.sparkSession, name))
