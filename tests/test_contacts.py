@@ -1,11 +1,9 @@
-import io
-import zipfile
-
 import pytest
 
 from quarry.plans import contacts
 from tests.compare import assert_same_rows
 from tests.conftest import duck
+from tests.workbooks import tiny_workbook
 
 CASES = [
     ("contact_phone_normalize", contacts.CONTACT_PHONE_NORMALIZE_SQL),
@@ -54,49 +52,17 @@ def test_text_edge_cases(spark):
     assert got == [("1 Elm", None, None), ("1 Elm", " OR", " 97001, US")]
 
 
-def _tiny_workbook(header, rows, date_col=None) -> bytes:
-    # A made-up two-row sheet using shared strings and a date-styled cell.
-    ns = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
-    strings = []
-
-    def cell(ref, v, col):
-        if v is None:
-            return ""
-        if isinstance(v, str):
-            strings.append(v)
-            return f'<c r="{ref}" t="s"><v>{len(strings) - 1}</v></c>'
-        style = ' s="1"' if col == date_col else ""
-        return f'<c r="{ref}"{style}><v>{v}</v></c>'
-    body = "".join(
-        f'<row r="{r + 1}">' + "".join(cell(f"{chr(65 + i)}{r + 1}", v, i) for i, v in enumerate(rec)) + "</row>"
-        for r, rec in enumerate([header] + rows))
-    sst = "".join(f"<si><t>{s}</t></si>" for s in strings)
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w") as z:
-        z.writestr("xl/workbook.xml", f'<workbook xmlns="{ns}" xmlns:r="http://schemas.openxmlformats.org/'
-                   'officeDocument/2006/relationships"><sheets><sheet name="S" sheetId="1" r:id="rId1"/>'
-                   '</sheets></workbook>')
-        z.writestr("xl/_rels/workbook.xml.rels",
-                   '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
-                   '<Relationship Id="rId1" Target="worksheets/sheet1.xml" Type="worksheet"/></Relationships>')
-        z.writestr("xl/styles.xml", f'<styleSheet xmlns="{ns}"><cellXfs><xf numFmtId="0"/>'
-                   '<xf numFmtId="14"/></cellXfs></styleSheet>')
-        z.writestr("xl/sharedStrings.xml", f'<sst xmlns="{ns}">{sst}</sst>')
-        z.writestr("xl/worksheets/sheet1.xml", f'<worksheet xmlns="{ns}"><sheetData>{body}</sheetData></worksheet>')
-    return buf.getvalue()
-
-
 def test_workbook_reader(spark, tmp_path):
     import datetime as dt
     from quarry.sources.workbooks import read_workbooks
     folder = tmp_path / "books"
     folder.mkdir()
-    (folder / "a.xlsx").write_bytes(_tiny_workbook(["id", "name", "day"], [[1, " x ", 42370], [2, None, None]], 2))
-    (folder / "b.xlsx").write_bytes(_tiny_workbook(["id", "name", "day"], [[3, "y", 42371]], 2))
+    (folder / "a.xlsx").write_bytes(tiny_workbook(["id", "name", "day"], [[1, " x ", 42370], [2, None, None]], 2))
+    (folder / "b.xlsx").write_bytes(tiny_workbook(["id", "name", "day"], [[3, "y", 42371]], 2))
     df = read_workbooks(spark, str(folder), "id bigint, name string, day date")
     got = sorted(tuple(r) for r in df.collect())
     assert got == [(1, " x ", dt.date(2016, 1, 1)), (2, None, None), (3, "y", dt.date(2016, 1, 2))]
-    (folder / "c.xlsx").write_bytes(_tiny_workbook(["id", "label", "day"], [[4, "z", 1]]))
+    (folder / "c.xlsx").write_bytes(tiny_workbook(["id", "label", "day"], [[4, "z", 1]]))
     with pytest.raises(Exception, match="header"):
         read_workbooks(spark, str(folder), "id bigint, name string, day date").collect()
 
@@ -111,10 +77,10 @@ def test_flag_counts_keep_every_spelling(spark):
 
 def test_workbook_values_survive(spark, tmp_path):
     from quarry.sources.workbooks import read_workbooks
-    (tmp_path / "a.xlsx").write_bytes(_tiny_workbook(
+    (tmp_path / "a.xlsx").write_bytes(tiny_workbook(
         ["id", "name"], [[9007199254740993, "one_x000D_\ntwo"], [-2, "_x005F_x000D_"]]))
     got = read_workbooks(spark, str(tmp_path), "id bigint, name string").collect()
     assert {tuple(r) for r in got} == {(9007199254740993, "one\r\ntwo"), (-2, "_x000D_")}
-    (tmp_path / "b.xlsx").write_bytes(_tiny_workbook(["id", "name"], [[1, "a", "beyond the header"]]))
+    (tmp_path / "b.xlsx").write_bytes(tiny_workbook(["id", "name"], [[1, "a", "beyond the header"]]))
     with pytest.raises(Exception, match="beyond column name"):
         read_workbooks(spark, str(tmp_path), "id bigint, name string").collect()

@@ -6,6 +6,7 @@ from tests.conftest import duck
 
 CASES = [
     ("vaccination_running_coverage", panels.VACCINATION_RUNNING_COVERAGE_SQL),
+    ("vaccination_coverage_view", panels.VACCINATION_COVERAGE_VIEW_SQL),
     ("latest_vaccination_coverage", panels.LATEST_VACCINATION_COVERAGE_SQL),
     ("death_rate_by_day", panels.DEATH_RATE_BY_DAY_SQL),
     ("infection_rate_by_day", panels.INFECTION_RATE_BY_DAY_SQL),
@@ -73,3 +74,19 @@ def test_weekly_totals_start_on_sunday(spark):
     assert {tuple(r) for r in panels.weekly_case_totals(cases).collect()} == {
         ("A", dt.date(2020, 12, 27), 1, None), ("A", dt.date(2021, 1, 3), 6, None),
         ("a", dt.date(2021, 1, 3), None, 2)}
+
+
+def test_the_view_shows_later_rows_in_other_sessions(spark, tmp_path):
+    import datetime as dt
+    day = lambda n: dt.date(2021, 1, n)
+    cases, doses = str(tmp_path / "case `reports`"), str(tmp_path / "doses")
+    write = lambda rows, schema, path: spark.createDataFrame(rows, schema).write.mode("append").parquet(path)
+    write([("Asia", "A", day(n), 100) for n in (1, 2)] + [(None, "World", day(1), 9)], "continent string, location string, date date, population long", cases)
+    write([("A", day(1), " 5 "), ("World", day(1), "9")], "location string, date date, new_vaccinations string", doses)
+    panels.store_coverage_view(spark, cases, doses, "doses_so_far")
+    read = lambda: [tuple(r)[2:] for r in spark.newSession().table("doses_so_far").orderBy("date").collect()]
+    assert read() == [(day(1), 100, 5, 5)]
+    write([("A", day(2), "7.0")], "location string, date date, new_vaccinations string", doses)
+    assert read() == [(day(1), 100, 5, 5), (day(2), 100, 7, 12)]
+    panels.store_coverage_view(spark, cases, doses, "doses_so_far")
+    assert [t.name for t in spark.catalog.listTables()].count("doses_so_far") == 1

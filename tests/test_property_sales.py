@@ -13,6 +13,7 @@ CASES = [
     ("vacant_flag_counts", ps.VACANT_FLAG_COUNTS_SQL),
     ("sale_duplicates", ps.SALE_DUPLICATES_SQL),
     ("sale_dedupe", ps.SALE_DEDUPE_SQL),
+    ("parcel_resale_changes", ps.PARCEL_RESALE_CHANGES_SQL),
     ("property_sales_cleanup", ps.PROPERTY_SALES_CLEANUP_SQL),
 ]
 
@@ -90,3 +91,17 @@ def test_ordinals_do_not_depend_on_partitioning(spark, tables):
             spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert results[0] == results[1] == results[2]
     assert [i for i, _ in results[0][1]] == list(range(sales.count()))
+
+
+def test_resales_of_one_hot_parcel_span_tasks(spark):
+    # One made-up parcel holds a third of all sales, each a day and a dollar after the one before.
+    rows = spark.range(30_000).selectExpr(
+        "id AS unique_id", "if(id % 3 = 0, 'hot', concat('p', id % 5000)) AS parcel_id",
+        "timestamp_seconds(86400 * (id div 3) + 3600) AS sale_date", "cast(if(id = 0, 0, id div 3 + 100) AS decimal(18,2)) AS sale_price")
+    changes = ps.resale_changes(rows).cache()
+    assert changes.count() == 30_000 - rows.select("parcel_id").distinct().count()
+    hot = changes.where("parcel_id = 'hot'")
+    assert hot.where("previous_unique_id = unique_id - 3 AND days_held = 1").count() == hot.count() == 9_999
+    assert [r.price_change_pct for r in hot.orderBy("unique_id").limit(2).collect()] == [None, 100 / 101]
+    spread = changes.where("parcel_id = 'hot'").groupBy(F.spark_partition_id()).count().collect()
+    assert len(spread) > 1

@@ -1,8 +1,13 @@
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.plans import rental
+from quarry.sources.publishing import current_version, read_published
 from tests.compare import assert_same_rows
-from tests.conftest import duck
+from tests.conftest import duck, tables_dir
+from tests.workbooks import tiny_workbook
 
 CASES = [
     ("rental_dashboard_extract", rental.RENTAL_DASHBOARD_EXTRACT_SQL),
@@ -33,7 +38,6 @@ def test_distinct_estimates(spark, tables):
 
 
 def test_week_start_and_filter(spark):
-    import datetime as dt
     from quarry.functions.dates import week_start
     days = [dt.date(2016, 1, 2), dt.date(2016, 1, 3), dt.date(2016, 12, 31), dt.date(2017, 1, 1)]
     df = spark.createDataFrame([(d, 1) for d in days], "date date, calendar_price long")
@@ -47,7 +51,6 @@ def test_member_filters_and_weighting(spark):
     # Listings priced 100, 200, 900 with 3, 1 and 0 calendar nights.
     listings = spark.createDataFrame([(1, 1, 100), (2, 1, 200), (3, 1, 900)],
                                      "id long, bedrooms long, price long")
-    import datetime as dt
     cal = spark.createDataFrame([(1, dt.date(2016, 1, d), "t", 5) for d in (4, 5, 6)] +
                                 [(2, dt.date(2016, 1, 4), "t", 5)],
                                 "listing_id long, date date, available string, price long")
@@ -73,3 +76,50 @@ def test_join_splits_a_listing_that_owns_most_nights(spark):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def write_sheets(folder, price, header=None):
+    """One made-up listing with two nights, each night in a workbook of its own."""
+    names = [part.split()[0] for part in rental.LISTINGS.split(", ")]
+    values = {"id": 7, "price": price, "zipcode": 8301, "bedrooms": 2}
+    for name in ("listings", "calendar"):
+        (folder / name).mkdir(parents=True)
+    (folder / "listings" / "a.xlsx").write_bytes(tiny_workbook(names, [[values.get(name) for name in names]], sheet="Listings"))
+    for k, day in enumerate((42373, 42380)):  # 4 and 11 January 2016
+        (folder / "calendar" / f"{k}.xlsx").write_bytes(tiny_workbook(
+            (header if k else None) or ["listing_id", "date", "available", "price"], [[7, day, "t", price]], 1, "Calendar"))
+    return str(folder / "listings"), str(folder / "calendar")
+
+
+def test_a_bad_sheet_leaves_all_published_views(spark, tmp_path):
+    areas = spark.createDataFrame([(8301, "Made-up town", 1.0, 2.0)], "zipcode long, area_label string, latitude double, longitude double")
+    store = str(tmp_path / "store")
+    refresh = lambda folders: {(r.view, r.member): r.value for r in rental.rental_workbook_refresh(spark, *folders, areas, store).collect()}
+    expected = {("ranked_prices", "08301"): 90, ("price_map", "08301"): 90, ("weekly_revenue", "2016-01-03"): 90,
+                ("weekly_revenue", "2016-01-10"): 90, ("price_by_bedrooms", "2"): 90, ("listings_by_bedrooms", "2"): 1}
+    assert refresh(write_sheets(tmp_path / "first", 90)) == expected
+    version = current_version(spark, store)
+    with pytest.raises(Exception, match="differs from"):
+        refresh(write_sheets(tmp_path / "second", 50, header=["listing_id", "day", "available", "price"]))
+    assert current_version(spark, store) == version
+    assert [r.value for r in read_published(spark, store, "price_by_bedrooms").collect()] == [90]
+    assert refresh(write_sheets(tmp_path / "third", 50))["ranked_prices", "08301"] == 50
+
+
+def test_nothing_published(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        read_published(spark, str(tmp_path), "ranked_prices")
+
+
+def test_many_tasks_write_the_extract(spark, tmp_path):
+    calendar = spark.range(40_000, numPartitions=1).selectExpr("id % 9 AS listing_id", "date'2016-01-04' AS date", "'t' AS available", "id AS price")
+    rental.store_extract(spark.range(9).selectExpr("id", "id AS price"), calendar, str(tmp_path / "extract"))
+    assert len(list((tmp_path / "extract").glob("part-*"))) > 1
+
+
+def test_price_estimates_beat_the_median(spark):
+    rows = rental.listing_price_estimate(spark, tables_dir("sf0.01")).collect()
+    priced = [r for r in rows if r.price]
+    middle = sorted(r.price for r in priced)[len(priced) // 2]
+    assert all(r.estimated_price > 0 for r in rows) and len(priced) >= 300
+    assert sum(abs(r.estimated_price - r.price) for r in priced) < 0.85 * sum(abs(middle - r.price) for r in priced)

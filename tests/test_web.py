@@ -109,3 +109,26 @@ def test_fetch_with_folder_transport(spark, tmp_path):
     got = {r.page_id: (r.http_status, r.html, r.error is not None)
            for r in web.fetch_pages(urls, FolderTransport(str(tmp_path))).collect()}
     assert got == {1: (200, "<table></table>", False), 2: (None, None, True)}
+
+
+def test_company_table_from_pages_with_other_column_orders(spark):
+    # Made-up rows of four pages: usual order, another order with a repeated header, a short row, no companies.
+    rows = spark.createDataFrame([
+        (1, 1, ["Position", "Company", "Turnover (m)", "Change", "Staff"], [" 1[2]", "A & B [3] ", "1,234.5", "-1.8%[4]", "126,688"], False),
+        (1, 2, ["Position", "Company", "Turnover (m)", "Change", "Staff"], ["2", "[1]", "n/a", "+2", "12.5"], False),
+        (2, 1, ["Staff", "Company", "Staff", "Sector"], ["", "C", "9", "Trade\n"], False),
+        (3, 1, ["Company", "Staff"], ["D"], True), (4, 1, ["Firm"], ["E"], False)],
+        "page_id long, row_no int, headers array<string>, cells array<string>, ragged boolean")
+    table, rejected = web.company_rows(rows)
+    assert sorted(tuple(r) for r in table.collect()) == [
+        (1, 1, 1, "A & B", None, 1234.5, -1.8, 126688, None), (1, 2, 2, None, None, None, 2.0, None, None),
+        (2, 1, None, "C", "Trade", None, None, None, None)]
+    assert sorted(tuple(r) for r in rejected.collect()) == [(1, 2, "staff", "12.5"), (1, 2, "turnover_m", "n/a")]
+
+
+def test_company_table_of_all_pages(spark, tables, tmp_path):
+    table = web.company_table_build(spark, tables, str(tmp_path))
+    rows = web.extracted_rows(spark.read.parquet(f"{tables}/fetched_pages.parquet")).where("not ragged and array_contains(headers, 'Company')")
+    assert table.count() == rows.count() > 0
+    assert table.where("company is not null and staff is not null").count() > 0.5 * table.count()
+    assert spark.read.parquet(str(tmp_path / "unreadable_cells")).columns == ["page_id", "row_no", "column_name", "value"]
