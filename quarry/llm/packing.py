@@ -52,14 +52,14 @@ def pack(docs: DataFrame, size: Column | None = None, id_col: str = "doc_id", te
     Returns ``id_col``, ``start`` and ``length`` (tokens of the piece inside its document), ``bucket_length``
     (its padded length), ``batch`` (numbered from 0 inside each bucket) and ``place`` in the batch. Texts
     longer than ``max_length`` give several pieces; NULL texts and those without tokens give none. Rows that
-    repeat are packed as often as they occur.
+    repeat are packed as often as they occur, each at a random place of its own, so copies seldom share a batch.
     """
     scratch = Scratch(docs.sparkSession, "packing")
     tokens = docs.select(F.col(id_col).alias("id"), (word_count(F.col(text_col)) if size is None else size).alias("tokens"))
     pieces = tokens.where("tokens > 0").select("id", "tokens", F.explode(
         F.sequence(F.lit(0).cast("long"), F.col("tokens") - 1, F.lit(max_length).cast("long"))).alias("start"))
     rows = scratch.keep(pieces.select("id", "start", F.least(F.lit(max_length), F.col("tokens") - F.col("start")).alias("length"),
-                                      F.xxhash64(F.col("id").cast("string"), "start").alias("key")))
+                                      F.xxhash64("start", F.monotonically_increasing_id()).alias("key")))
     histogram = rows.groupBy("length").count().orderBy("length").toPandas()
     bounds = bucket_boundaries(histogram["length"].to_numpy(), histogram["count"].to_numpy(), buckets)
     bucket = F.lit(None).cast("long")

@@ -62,26 +62,31 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         column.cast("double").alias(name) for name, column in measured.items()])
 
 
-def fit_forest(findings: DataFrame, trees: int = 20, depth: int = 6, sample_rows: int = SAMPLE_ROWS) -> PipelineModel:
+def fit_forest(findings: DataFrame, trees: int = 20, depth: int = 6, sample_rows: int = SAMPLE_ROWS) -> PipelineModel | None:
     """A random forest from ``findings``: rows of ``candidates`` with ``is_secret`` (boolean; NULL rows are left out).
 
     At most ``sample_rows`` findings of each kind are used, picked by hash, so that rare secrets count too.
-    There must be a finding of some kind.
+    Without any finding there is no forest, and the result is None.
     """
     order = F.xxhash64("candidate", "word_no", "match_no")
     kinds = [findings.where(F.col("is_secret") == kind).orderBy(order).limit(sample_rows) for kind in (True, False)]
     rows = kinds[0].union(kinds[1]).select(*FEATURES, F.col("is_secret").cast("double").alias("label"))
+    if rows.isEmpty():
+        return None
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=11)
     return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]).fit(rows)
 
 
-def scan_secrets(docs: DataFrame, model: PipelineModel, id_col: str = "doc_id", text_col: str = "text",
+def scan_secrets(docs: DataFrame, model: PipelineModel | None, id_col: str = "doc_id", text_col: str = "text",
                  path: Column | None = None, threshold: float = 0.5) -> DataFrame:
     """Every candidate of every text with the forest's verdict.
 
     Returns ``id_col``, ``word_no``, ``match_no``, ``candidate``, ``probability`` and ``is_secret``. Rows that repeat are
-    scanned each on their own.
+    scanned each on their own. Without a forest nothing speaks against a candidate, so each has the probability 1.
     """
-    scored = model.transform(candidates(docs, id_col, text_col, path))
-    chance = F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0))
+    found = candidates(docs, id_col, text_col, path)
+    if model is None:
+        scored, chance = found, F.lit(1.0)
+    else:
+        scored, chance = model.transform(found), F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0))
     return scored.select(id_col, "word_no", "match_no", "candidate", chance.alias("probability"), (chance >= threshold).alias("is_secret"))

@@ -191,7 +191,11 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 
 def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs``, all columns, that have the smallest id of their group of similar texts."""
+    """The rows of ``docs``, all columns, that have the smallest id of their group of similar texts.
+
+    Rows that share an id, or have none, cannot be told apart, so they stay or go together: those without an id stay
+    as soon as one of them is unlike every text that has an id.
+    """
     kept = similar_groups(docs, id_col, text_col).where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(
         F.col(id_col).alias("_kept_id")).distinct()
     return docs.join(kept, F.col(id_col).eqNullSafe(F.col("_kept_id")), "left_semi")

@@ -328,3 +328,26 @@ def test_every_key_of_a_word_is_a_candidate(spark):
     assert sorted((row["doc_id"], row["word_no"], row["match_no"], row["candidate"]) for row in found) == [
         (1, 1, 0, one), (1, 1, 1, two), (2, 0, 0, "test/a-long-path/of-a-page"), (2, 0, 1, two), (3, 0, 0, one), (3, 0, 1, two + "="), (4, 0, 0, one)]
     assert {(row["doc_id"], row["match_no"]) for row in found if row["secret_near"]} == {(1, 0), (1, 1), (4, 0)}
+
+
+def test_without_findings_every_candidate_counts(spark, empty):
+    nothing = secret_scan.candidates(empty).withColumn("is_secret", F.lit(True))
+    assert secret_scan.fit_forest(nothing) is None
+    docs = spark.createDataFrame([(1, "made-up key " + "q7Zr" * 6), (2, "plain prose")], "doc_id long, text string")
+    assert [(row["doc_id"], row["probability"], row["is_secret"]) for row in secret_scan.scan_secrets(docs, None).collect()] == [(1, 1.0, True)]
+    assert secret_scan.scan_secrets(empty, None).count() == 0
+
+
+def test_copies_of_a_document_are_packed_apart(spark):
+    docs = spark.range(500).selectExpr("id AS doc_id", "repeat('w ', 20 + cast(id % 9 AS int)) AS text")
+    twice = docs.union(docs)
+    found = packing.pack(twice, buckets=2, batch_tokens=280).groupBy("doc_id").agg(F.count_distinct("bucket_length", "batch").alias("batches"))
+    assert found.count() == 500 and found.where("batches = 2").count() > 450
+
+
+def test_rows_without_an_id_stay_or_go_together(spark):
+    text = " ".join(f"w{k}" for k in range(40))
+    keep = lambda rows: sorted((row["doc_id"] or 0, row["size"]) for row in signature_trees.keep_one_per_group(
+        spark.createDataFrame(rows, "doc_id long, text string, size int")).collect())
+    assert keep([(1, text, 0), (2, text + " end", 1), (None, text, 2), (3, "else", 3)]) == [(1, 0), (3, 3)]
+    assert keep([(1, text, 0), (None, text, 2), (None, "else", 3)]) == [(0, 2), (0, 3), (1, 0)]
