@@ -18,10 +18,10 @@ partials, so they never rescan the history.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.plans.quotes import CHANGE_COLUMNS, earliest_responses, flatten_responses, same_request
+from quarry.plans.quotes import CHANGE_COLUMNS, earliest_responses, first_rejection, flatten_responses, same_request
 from quarry.sources.schemas import QUOTE_POLLS
 from quarry.streaming.epochs import read_epochs, run_to_end, write_epoch
 
@@ -32,21 +32,13 @@ HISTORY_STREAM_COLUMNS = ["response_id", "poll_no", "page_start", "position", "s
 BAR_LATENESS_SECONDS = 2 * 3600
 
 
-def _first_rules(polls: DataFrame) -> DataFrame:
-    data = F.try_variant_get(F.try_parse_json(F.col("body")), "$.data", "array<variant>")
-    reason = (F.when(F.col("error").isNotNull() | F.col("http_status").isNull(), F.lit("transport"))
-                .when(F.col("http_status") != 200, F.lit("status"))
-                .when(data.isNull(), F.lit("body")))
-    return polls.withColumn("reason", reason)
-
-
 def feed_batch(store: str):
     """The ``foreachBatch`` function maintaining every feed table under ``store``."""
     def process(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         # The batch feeds several writes; keep it (and its flattened rows) in memory
         # for the duration of the epoch. Lost blocks are recomputed from the files.
-        checked = _first_rules(batch).persist()
+        checked = batch.withColumn("reason", first_rejection()).persist()
         try:
             usable = checked.where(F.col("reason").isNull())
             earliest = earliest_responses(usable)
@@ -104,7 +96,8 @@ def merge_bars(partials: DataFrame) -> DataFrame:
     return (partials.groupBy("name", "hour_start")
                     .agg(F.min_by("open", "open_key").alias("open"), F.max("high").alias("high"),
                          F.min("low").alias("low"), F.max_by("close", "close_key").alias("close"),
-                         F.sum("samples").alias("samples")))
+                         F.sum("samples").alias("samples"))
+                    .select("name", "hour_start", "open", "high", "low", "close", "samples"))
 
 
 def emit_closed_hours(spark: SparkSession, store: str, epoch: int) -> None:
@@ -116,18 +109,38 @@ def emit_closed_hours(spark: SparkSession, store: str, epoch: int) -> None:
     epoch; a replayed epoch rewrites the same folder.
     """
     upto = read_epochs(spark, f"{store}/partials", up_to=epoch)
-    # Epoch microseconds: local times would be ambiguous at a clock change.
-    latest = F.unix_micros(F.col("close_key").getField("snapshot_time"))
-    before, now = upto.agg(F.max(F.when(F.col("epoch") < epoch, latest)), F.max(latest)).first()
+    before, now = upto.agg(F.max(F.when(F.col("epoch") < epoch, _latest())), F.max(_latest())).first()
     if now is None:
         return
-    last_change = F.unix_micros("hour_start") + (3600 + BAR_LATENESS_SECONDS) * 1_000_000
-    closing = last_change <= now
+    closing = _last_change() <= now
     if before is not None:
-        closing = closing & (last_change > before)
-    closed = merge_bars(upto.where(closing))
-    write_epoch(closed.select("name", "hour_start", "open", "high", "low", "close", "samples"),
-                f"{store}/closed_bars", epoch)
+        closing = closing & (_last_change() > before)
+    write_epoch(merge_bars(upto.where(closing)), f"{store}/closed_bars", epoch)
+
+
+def close_last_hours(spark: SparkSession, store: str) -> None:
+    """Emit the hours that are still open, once the feed has ended.
+
+    They are written as the epoch to come. Should the feed go on after all, its next epoch replaces them, and each
+    of these hours is emitted again when it closes.
+    """
+    partials = read_epochs(spark, f"{store}/partials")
+    if partials is None:
+        return
+    now = partials.agg(F.max(_latest())).first()[0]
+    # Every response is in one of these tables, so together they know the last epoch.
+    answered = read_epochs(spark, f"{store}/keys").select("epoch").union(read_epochs(spark, f"{store}/quarantine").select("epoch"))
+    if now is not None:
+        write_epoch(merge_bars(partials.where(_last_change() > now)), f"{store}/closed_bars", answered.agg(F.max("epoch")).first()[0] + 1)
+
+
+def _latest() -> Column:
+    # Epoch microseconds: local times would be ambiguous at a clock change.
+    return F.unix_micros(F.col("close_key").getField("snapshot_time"))
+
+
+def _last_change() -> Column:
+    return F.unix_micros("hour_start") + (3600 + BAR_LATENESS_SECONDS) * 1_000_000
 
 
 def closed_bars(spark: SparkSession, store: str) -> DataFrame:
@@ -163,8 +176,3 @@ def history_table(spark: SparkSession, store: str) -> DataFrame:
 
 def running_means(spark: SparkSession, store: str) -> DataFrame:
     return merge_means(read_epochs(spark, f"{store}/partials"))
-
-
-def hourly_bars(spark: SparkSession, store: str) -> DataFrame:
-    return merge_bars(read_epochs(spark, f"{store}/partials")).select(
-        "name", "hour_start", "open", "high", "low", "close", "samples")

@@ -31,15 +31,19 @@ def test_feed_streams_equal_batch_after_restart(spark, tables, tmp_path):
                               polls.where(F.col("landed_at") >= F.lit(cut)))):
         part.coalesce(1).sortWithinPartitions("landed_at").write.parquet(os.path.join(landing, f"chunk-{k}"))
         feed.run_feed_stream(spark, landing, store, ckpt)
+        if k == 0:
+            feed.close_last_hours(spark, store)  # too early: the feed goes on and replaces these hours
     feed.run_feed_stream(spark, landing, store, ckpt)
     history = quotes.snapshot_history(spark.read.parquet(f"{tables}/quote_polls.parquet"))
     _same(feed.history_table(spark, store), history.select(*feed.HISTORY_STREAM_COLUMNS))
     means = quotes.mean_changes(history).drop("first_seen_order")
     _same(feed.running_means(spark, store), means)
-    bars = feed.hourly_bars(spark, store)
+    bars = feed.merge_bars(feed.read_epochs(spark, f"{store}/partials")).cache()
     assert bars.agg(F.sum("samples")).first()[0] == history.count()
-    # Each closed hour is emitted once, with its final values.
+    # Each closed hour is emitted once, with its final values; the last hours follow when the feed has ended.
     closed = feed.closed_bars(spark, store)
-    assert closed.count() == closed.select("name", "hour_start").distinct().count()
-    assert closed.count() > 0
+    assert 0 < closed.count() < bars.count()
     _same(closed, bars.join(closed.select("name", "hour_start"), ["name", "hour_start"], "left_semi"))
+    for _ in range(2):
+        feed.close_last_hours(spark, store)
+        _same(feed.closed_bars(spark, store), bars)
