@@ -123,3 +123,21 @@ def test_price_estimates_beat_the_median(spark):
     middle = sorted(r.price for r in priced)[len(priced) // 2]
     assert all(r.estimated_price > 0 for r in rows) and len(priced) >= 300
     assert sum(abs(r.estimated_price - r.price) for r in priced) < 0.85 * sum(abs(middle - r.price) for r in priced)
+
+
+def test_deliveries_add_to_the_extract_and_its_estimates(spark, tmp_path):
+    # Made-up listings 0 to 8 and nights of listings 0 to 9; the last listing is unknown.
+    listings = spark.range(9).selectExpr("id", "id * 10 AS price", "nullif(id % 4, 0) AS zipcode", "cast(null AS long) AS bedrooms")
+    nights = lambda first, days, ids: spark.range(days * ids).selectExpr(
+        f"id % {ids} AS listing_id", f"date_add(date'{first}', cast(id div {ids} AS int)) AS date", "'t' AS available", "id AS price")
+    store, january, february, march = str(tmp_path), dt.date(2016, 1, 1), dt.date(2016, 2, 1), dt.date(2016, 3, 1)
+    for _ in range(2):
+        rental.add_delivery(listings, nights("2016-01-01", 31, 4), store, january)
+    rental.add_delivery(listings, nights("2016-02-01", 29, 10), store, february)
+    rental.add_delivery(listings, nights("2016-03-01", 3, 10).where("listing_id = 9"), store, march)
+    found = {(r.delivery, r.field): tuple(r)[2:] for r in rental.stored_estimates(spark, store).collect()}
+    assert {field: found[january, field] for field in rental.KEY_FIELDS} == {
+        "date": (124, 124, 31), "zipcode": (124, 124, 3), "bedrooms": (124, 124, 0), "id": (124, 124, 4)}
+    assert found[february, "date"] == (261, 385, 60) and found[february, "id"] == (261, 385, 9)
+    assert found[march, "zipcode"] == (0, 385, 3) and len(found) == 12
+    assert spark.read.parquet(f"{store}/extract").count() == 385
