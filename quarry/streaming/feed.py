@@ -14,6 +14,10 @@ Landed responses arrive as files in landed order. Each micro-batch:
 All writes are per epoch in overwrite mode, so a restart that replays an
 epoch neither loses nor repeats rows. Means and bars are merges of the
 partials, so they never rescan the history.
+
+Accepted keys lie in folders by poll number and partials in folders by day. A
+batch reads only the folders that its own rows or its closing hours fall in,
+so batches stay as fast as the feed grows.
 """
 
 from __future__ import annotations
@@ -21,9 +25,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.reshape import union_by_name
 from quarry.plans.quotes import CHANGE_COLUMNS, earliest_responses, first_rejection, flatten_responses, same_request
 from quarry.sources.schemas import QUOTE_POLLS
-from quarry.streaming.epochs import read_epochs, run_to_end, write_epoch
+from quarry.sources.tables import read_if_exists
+from quarry.streaming.epochs import read_epochs, run_to_end, write_epoch, write_epoch_by
 
 HISTORY_STREAM_COLUMNS = ["response_id", "poll_no", "page_start", "position", "snapshot_time",
                           "name", "symbol", "rank", "quote_usd_price"] + CHANGE_COLUMNS
@@ -31,6 +37,13 @@ HISTORY_STREAM_COLUMNS = ["response_id", "poll_no", "page_start", "position", "s
 # Responses may land this long after they were requested and still count in the bars.
 BAR_LATENESS_SECONDS = 2 * 3600
 
+BAR_COLUMNS = "name string, hour_start timestamp, open double, high double, low double, close double, samples long"
+
+# Polls whose accepted keys share a folder.
+POLLS_PER_FOLDER = 500
+
+_DAY = 86_400_000_000  # microseconds
+
 
 def feed_batch(store: str):
     """The ``foreachBatch`` function maintaining every feed table under ``store``."""
@@ -43,21 +56,24 @@ def feed_batch(store: str):
             usable = checked.where(F.col("reason").isNull())
             earliest = earliest_responses(usable)
             winners = usable.join(earliest, same_request() & (F.col("response_id") == F.col("winner")), "left_semi")
-            seen = read_epochs(spark, f"{store}/keys", before=epoch)
-            if seen is not None:
-                keys = seen.select(F.col("poll_no").alias("of_poll"), F.col("page_start").alias("of_page"))
-                winners = winners.join(keys, same_request(), "left_anti")
+            polls = F.coalesce(F.floor(F.col("poll_no") / POLLS_PER_FOLDER), F.lit(-1))
+            for number, in usable.select(polls).distinct().collect():
+                seen = read_epochs(spark, f"{store}/keys/polls={number}", before=epoch)
+                if seen is not None:
+                    keys = seen.select(F.col("poll_no").alias("of_poll"), F.col("page_start").alias("of_page"))
+                    winners = winners.join(keys, same_request(), "left_anti")
             accepted = winners.select(*batch.columns).persist()
             rejected = (checked.where(F.col("reason").isNotNull())
                         .unionByName(usable.join(accepted.select("response_id"), "response_id",
                                                  "left_anti")
                                      .withColumn("reason", F.lit("duplicate"))))
             write_epoch(rejected, f"{store}/quarantine", epoch)
-            write_epoch(accepted.select("poll_no", "page_start", "response_id"), f"{store}/keys", epoch)
+            write_epoch_by(accepted.select("poll_no", "page_start", "response_id", polls.alias("polls")), "polls", f"{store}/keys", epoch)
             rows = flatten_responses(accepted).select(*HISTORY_STREAM_COLUMNS).persist()
             write_epoch(rows, f"{store}/history", epoch)
-            write_epoch(hour_partials(rows), f"{store}/partials", epoch)
-            emit_closed_hours(spark, store, epoch)
+            day = F.floor(F.unix_micros("hour_start") / _DAY)
+            write_epoch_by(hour_partials(rows).withColumn("day", day), "day", f"{store}/partials", epoch)
+            emit_closed_hours(spark, store, epoch, rows.agg(F.max(F.unix_micros("snapshot_time"))).first()[0])
             rows.unpersist()
             accepted.unpersist()
         finally:
@@ -100,22 +116,28 @@ def merge_bars(partials: DataFrame) -> DataFrame:
                     .select("name", "hour_start", "open", "high", "low", "close", "samples"))
 
 
-def emit_closed_hours(spark: SparkSession, store: str, epoch: int) -> None:
+def emit_closed_hours(spark: SparkSession, store: str, epoch: int, latest: int | None) -> None:
     """Append the bars of hours that closed during this epoch, each hour once.
 
     An hour closes when it ends at or before the watermark (latest snapshot
-    time seen minus the allowed lateness). Hours between the previous and the
-    new watermark are merged from their partials and written under this
-    epoch; a replayed epoch rewrites the same folder.
+    time seen minus the allowed lateness; ``latest`` is that of this epoch, in
+    microseconds). Hours between the previous and the new watermark are merged
+    from their partials and written under this epoch; a replayed epoch rewrites
+    the same folder.
     """
-    upto = read_epochs(spark, f"{store}/partials", up_to=epoch)
-    before, now = upto.agg(F.max(F.when(F.col("epoch") < epoch, _latest())), F.max(_latest())).first()
-    if now is None:
-        return
-    closing = _last_change() <= now
-    if before is not None:
-        closing = closing & (_last_change() > before)
-    write_epoch(merge_bars(upto.where(closing)), f"{store}/closed_bars", epoch)
+    earlier = read_if_exists(spark, f"{store}/latest/epoch={epoch - 1}")
+    before = None if earlier is None else earlier.first()[0]
+    now = max((time for time in (before, latest) if time is not None), default=None)
+    write_epoch(spark.createDataFrame([(now,)], "latest long").coalesce(1), f"{store}/latest", epoch)
+    partials: list[DataFrame] = []
+    if before is None and now is not None:
+        partials = [read_epochs(spark, f"{store}/partials", up_to=epoch)]
+    elif now != before:
+        days = range((before - _OPEN) // _DAY, (now - _OPEN) // _DAY + 1)
+        partials = [found for day in days if (found := read_epochs(spark, f"{store}/partials/day={day}", up_to=epoch)) is not None]
+    closing = _last_change().between(F.lit(before or 0) + 1, F.lit(now or 0))
+    closed = merge_bars(union_by_name(*partials).where(closing)) if partials else spark.createDataFrame([], BAR_COLUMNS)
+    write_epoch(closed, f"{store}/closed_bars", epoch)
 
 
 def close_last_hours(spark: SparkSession, store: str) -> None:
@@ -124,31 +146,27 @@ def close_last_hours(spark: SparkSession, store: str) -> None:
     They are written as the epoch to come. Should the feed go on after all, its next epoch replaces them, and each
     of these hours is emitted again when it closes.
     """
-    partials = read_epochs(spark, f"{store}/partials")
-    if partials is None:
+    seen = read_epochs(spark, f"{store}/latest")
+    if seen is None:
         return
-    now = partials.agg(F.max(_latest())).first()[0]
-    # Every response is in one of these tables, so together they know the last epoch.
-    answered = read_epochs(spark, f"{store}/keys").select("epoch").union(read_epochs(spark, f"{store}/quarantine").select("epoch"))
+    now, epoch = seen.agg(F.max("latest"), F.max("epoch")).first()
     if now is not None:
-        write_epoch(merge_bars(partials.where(_last_change() > now)), f"{store}/closed_bars", answered.agg(F.max("epoch")).first()[0] + 1)
+        write_epoch(merge_bars(read_epochs(spark, f"{store}/partials").where(_last_change() > now)), f"{store}/closed_bars", epoch + 1)
 
 
-def _latest() -> Column:
-    # Epoch microseconds: local times would be ambiguous at a clock change.
-    return F.unix_micros(F.col("close_key").getField("snapshot_time"))
+# How long after its start an hour can change, in microseconds; epoch time is never ambiguous at a clock change.
+_OPEN = (3600 + BAR_LATENESS_SECONDS) * 1_000_000
 
 
 def _last_change() -> Column:
-    return F.unix_micros("hour_start") + (3600 + BAR_LATENESS_SECONDS) * 1_000_000
+    return F.unix_micros("hour_start") + _OPEN
 
 
 def closed_bars(spark: SparkSession, store: str) -> DataFrame:
     """Bars emitted so far for hours that can no longer change."""
     emitted = read_epochs(spark, f"{store}/closed_bars")
     if emitted is None:
-        return spark.createDataFrame([], "name string, hour_start timestamp, open double, high double, "
-                                         "low double, close double, samples long")
+        return spark.createDataFrame([], BAR_COLUMNS)
     return emitted.drop("epoch")
 
 
@@ -175,4 +193,5 @@ def history_table(spark: SparkSession, store: str) -> DataFrame:
 
 
 def running_means(spark: SparkSession, store: str) -> DataFrame:
-    return merge_means(read_epochs(spark, f"{store}/partials"))
+    partials = read_epochs(spark, f"{store}/partials")
+    return merge_means(hour_partials(history_table(spark, store)) if partials is None else partials)

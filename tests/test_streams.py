@@ -47,3 +47,34 @@ def test_feed_streams_equal_batch_after_restart(spark, tables, tmp_path):
     for _ in range(2):
         feed.close_last_hours(spark, store)
         _same(feed.closed_bars(spark, store), bars)
+
+
+def test_late_batches_read_no_more_than_early_ones(spark, tmp_path, monkeypatch):
+    # Twelve made-up days of the feed, a file and so a batch for each, with two polls an hour.
+    landing, store, ckpt = (str(tmp_path / n) for n in ("landing", "store", "ckpt"))
+    for day in range(12):
+        spark.range(48, numPartitions=1).select(
+            (F.col("id") + 48 * day).alias("response_id"), (F.col("id") + 500 * day).alias("poll_no"), F.lit(1).alias("page_start"),
+            F.timestamp_seconds(86400 * (20000 + day) + 1800 * F.col("id")).alias("requested_at"),
+            F.timestamp_seconds(86400 * (20000 + day) + 1800 * F.col("id")).alias("landed_at"), F.lit(200).alias("http_status"),
+            F.lit(None).cast("string").alias("error"), F.lit('{"data": [{"name": "A", "quote": {"USD": {"price": 2}}}]}').alias("body")
+        ).write.parquet(os.path.join(landing, f"day-{day:02d}"))
+    files, read = [], feed.read_epochs
+
+    def counted(session, table, **limits):
+        files[-1] += sum(name.endswith(".parquet") for _, _, names in os.walk(table) for name in names)
+        return read(session, table, **limits)
+
+    process = feed.feed_batch(store)
+
+    def batch(rows, epoch):
+        files.append(0)
+        process(rows, epoch)
+
+    monkeypatch.setattr(feed, "read_epochs", counted)
+    monkeypatch.setattr(feed, "feed_batch", lambda _: batch)
+    feed.run_feed_stream(spark, landing, store, ckpt)
+    assert len(files) == 12 and max(files[6:]) <= max(files[1:6])
+    monkeypatch.setattr(feed, "read_epochs", read)
+    feed.close_last_hours(spark, store)
+    assert feed.closed_bars(spark, store).count() == 12 * 24
