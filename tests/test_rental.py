@@ -141,3 +141,17 @@ def test_deliveries_add_to_the_extract_and_its_estimates(spark, tmp_path):
     assert found[february, "date"] == (261, 385, 60) and found[february, "id"] == (261, 385, 9)
     assert found[march, "zipcode"] == (0, 385, 3) and len(found) == 12
     assert spark.read.parquet(f"{store}/extract").count() == 385
+
+
+def test_the_nights_of_one_listing_are_written_by_many_tasks(spark, tmp_path, monkeypatch):
+    # One made-up listing has 30,000 nights, a third of them alike; another one has none, and some nights have no listing.
+    monkeypatch.setattr(rental, "NIGHTS_PER_TASK", 1_000)
+    listings = spark.range(4).selectExpr("id", "id * 10 AS price")
+    calendar = spark.range(33_000, numPartitions=30).selectExpr(
+        "if(id < 30000, 1, id % 3 * 2) AS listing_id", "date'2016-01-04' AS date", "'t' AS available", "if(id % 3 = 0, 5, id) AS price")
+    extract = rental.store_extract(listings, calendar, str(tmp_path / "extract"))
+    rows = extract.groupBy(F.input_file_name()).count().collect()
+    assert max(r["count"] for r in rows) < 6_000
+    found = extract.groupBy("id", "listing_id", "price").agg(F.count("*"), F.sum("calendar_price")).collect()
+    paid = {r[0]: r[1] for r in calendar.groupBy("listing_id").agg(F.sum("price")).collect()}
+    assert sorted(map(tuple, found)) == [(0, 0, 0, 1000, paid[0]), (1, 1, 10, 30_000, paid[1]), (2, 2, 20, 1000, paid[2])]
