@@ -2,6 +2,8 @@ import datetime as dt
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from quarry.operators import relational as R
 
 
@@ -51,3 +53,14 @@ def test_apply_column_function(spark):
     from quarry.functions.udf import apply_column_function
     df = spark.createDataFrame([("ab",), (None,)], "s string")
     assert [r[0] for r in df.select(apply_column_function("s", str.upper)).collect()] == ["AB", None]
+
+
+def test_even_tasks_join_the_same_rows(spark):
+    # Key 1 has most rows; keys repeat on both sides, are missing on either side or NULL.
+    left = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (3, "d"), (None, "e")], "id long, price string")
+    right = spark.range(600, numPartitions=6).selectExpr("case when id < 500 then 1 when id < 590 then id % 5 end AS key", "id % 9 AS price")
+    joined = R.join_in_even_tasks(left, right, "id", "key", 50)
+    assert joined.columns == ["id", "price", "key", "price_right"]
+    assert sorted(joined.collect()) == sorted(R.join_with_suffix(left, right, "id", "key").collect())
+    largest = joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert largest < 500
