@@ -155,3 +155,16 @@ def test_the_nights_of_one_listing_are_written_by_many_tasks(spark, tmp_path, mo
     found = extract.groupBy("id", "listing_id", "price").agg(F.count("*"), F.sum("calendar_price")).collect()
     paid = {r[0]: r[1] for r in calendar.groupBy("listing_id").agg(F.sum("price")).collect()}
     assert sorted(map(tuple, found)) == [(0, 0, 0, 1000, paid[0]), (1, 1, 10, 30_000, paid[1]), (2, 2, 20, 1000, paid[2])]
+
+
+def test_a_delivery_of_one_large_listing_is_written_by_many_tasks(spark, tmp_path, monkeypatch):
+    # All 20,000 made-up nights belong to one listing.
+    monkeypatch.setattr(rental, "NIGHTS_PER_TASK", 1_000)
+    listings = spark.range(9).selectExpr("id", "id AS price", "id AS zipcode", "id AS bedrooms")
+    nights = spark.range(20_000, numPartitions=20).selectExpr(
+        "7L AS listing_id", "date_add(date'2016-01-01', cast(id % 300 AS int)) AS date", "'t' AS available", "id AS price")
+    rental.add_delivery(listings, nights, str(tmp_path), dt.date(2016, 1, 1))
+    found = {r.field: r.distinct_estimate for r in rental.stored_estimates(spark, str(tmp_path)).collect()}
+    assert abs(found.pop("date") - 300) <= 30 and found == {"zipcode": 1, "bedrooms": 1, "id": 1}
+    files = spark.read.parquet(f"{tmp_path}/extract").groupBy(F.input_file_name()).count().collect()
+    assert sum(r["count"] for r in files) == 20_000 and max(r["count"] for r in files) < 6_000
