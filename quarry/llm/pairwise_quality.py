@@ -3,11 +3,13 @@
 The Bradley-Terry model gives the chance that one text beats another as the logistic function of the
 difference of their scores. Scores are weighted sums of counts taken from the whole text, so the weights
 come from a logistic loss on differences of features. The threshold is the quantile of the training scores
-that matches the share of bad texts.
+that matches the share of bad texts. Every labelled text takes part in both: tasks pair the texts of one group
+each and add up their losses, and only these sums reach the driver.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,10 +18,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from quarry.llm.storage import Scratch
 from quarry.llm.texts import utf8
+from quarry.operators.cleaning import renumber_rows
 
-#: Labelled rows fetched for fitting, at most.
-SAMPLE_ROWS = 20_000
+#: Texts of the commoner kind in a group, about, and how many of the rarer kind they meet (all, if there are fewer).
+GROUP_ROWS, RARE_ROWS = 5_000, 500
 PAIRS_PER_TEXT = 20
 #: The score at the threshold between rejected and accepted texts.
 CUT = 0.3
@@ -79,44 +83,83 @@ class QualityModel:
         return scored(F.col(text_col))
 
 
-def fit_pairs(good: np.ndarray, bad: np.ndarray, ridge: float = 1e-3) -> np.ndarray:
-    """Weights that minimise the mean logistic loss over pairs of a good and a bad row (Newton steps).
+def pair_groups(rows: DataFrame, counts: dict[int, int]) -> DataFrame:
+    """The labelled ``rows`` (quality, features, key) in groups of bounded size, one array of texts per group.
 
-    Every row takes part in about ``PAIRS_PER_TEXT`` pairs, whatever the ratio of good to bad.
+    Every row is in a group. When one kind is so rare that groups would lack it, its rows are in several.
     """
-    weights = np.zeros(good.shape[1])
+    rare = min(counts, key=counts.get)
+    groups = -(-counts[1 - rare] // GROUP_ROWS)
+    places = min(groups, -(-RARE_ROWS * groups // counts[rare]))
+    shifts = F.sequence(F.lit(0), F.when(F.col("quality") == rare, places - 1).otherwise(0))
+    dealt = rows.select(F.struct("quality", "features").alias("text"),
+                        F.explode(F.transform(shifts, lambda k: F.pmod(F.pmod("key", F.lit(groups)) + k, F.lit(groups)))).alias("group"))
+    return dealt.groupBy("group").agg(F.sort_array(F.collect_list("text")).alias("texts"))
+
+
+def differences(texts: pa.StructArray) -> np.ndarray:
+    """Features of a good text less those of a bad one, for pairs within a group.
+
+    Every text takes part in about ``PAIRS_PER_TEXT`` pairs, whatever the ratio of good to bad.
+    """
+    marks = texts.field("quality").to_numpy(zero_copy_only=False)
+    table = texts.field("features").flatten().to_numpy().reshape(len(marks), -1)
+    good, bad = table[marks == 1], table[marks == 0]
+    if not len(good) or not len(bad):
+        return table[:0]
     rounds = np.random.default_rng(7)
     count = PAIRS_PER_TEXT * max(len(good), len(bad))
     better = np.resize(rounds.permutation(len(good)), count)
-    difference = good[better] - bad[rounds.integers(0, len(bad), count)]
+    return good[better] - bad[rounds.integers(0, len(bad), count)]
+
+
+def fit_pairs(groups: DataFrame, ridge: float = 1e-3) -> np.ndarray:
+    """Weights that minimise the mean logistic loss over the pairs of all groups (Newton steps)."""
+    size = len(features(b""))
+    weights = np.zeros(size)
     for _ in range(25):
-        lost = 1 / (1 + np.exp(np.clip(difference @ weights, -500, 500)))
-        slope = ridge * weights - difference.T @ lost / count
-        curve = (difference * (lost * (1 - lost))[:, None]).T @ difference / count + ridge * np.eye(len(weights))
+        def sums(batches: Iterator[pa.RecordBatch], weights: np.ndarray = weights) -> Iterator[pa.RecordBatch]:
+            count, slope, curve = 0, np.zeros(size), np.zeros((size, size))
+            for difference in (differences(group.values) for batch in batches for group in batch["texts"]):
+                lost = 1 / (1 + np.exp(np.clip(difference @ weights, -500, 500)))
+                count += len(difference)
+                slope -= difference.T @ lost
+                curve += (difference * (lost * (1 - lost))[:, None]).T @ difference
+            yield pa.RecordBatch.from_pydict({"sums": [[count, *slope, *curve.ravel()]]})
+
+        found = np.sum([row.sums for row in groups.select("texts").mapInArrow(sums, "sums array<double>").collect()], axis=0)
+        slope = ridge * weights + found[1:size + 1] / found[0]
+        curve = found[size + 1:].reshape(size, size) / found[0] + ridge * np.eye(size)
         step = np.linalg.solve(curve, slope)
         weights = weights - step / max(1.0, np.abs(step).max() / 20)
+        if np.abs(step).max() < 1e-9:
+            break
     return weights
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel:
-    """Fit on the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, quality 0 or 1) marks.
+def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Fit on all texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, quality 0 or 1) marks.
 
-    At most ``sample_rows`` labels are used, picked by a hash of their id. Rows with NULL in either column
-    are left out. Unless both kinds are present, all texts get the same score, just above the threshold.
+    Rows with NULL in either column of ``labels`` are left out. Unless both kinds are present, all texts get the same
+    score, just above the threshold.
     """
-    picked = labels.where("quality in (0, 1) and doc_id is not null").select(
-        F.col("doc_id"), F.col("quality").cast("int").alias("quality")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
-    # The sample has a fixed number of (id, label) rows, so it can be broadcast at any size of input.
-    rows = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select(
-        "quality", text_features(F.col("text")).alias("features")).toArrow()
-    table, marks = np.array(rows["features"].to_pylist(), float), rows["quality"].to_numpy()
-    found = {kind: table[marks == kind] for kind in (0, 1)}
-    if not len(found[0]) or not len(found[1]):
+    marked = labels.where("quality in (0, 1) and doc_id is not null").select("doc_id", F.col("quality").cast("int").alias("quality"))
+    scratch = Scratch(docs.sparkSession, "quality")
+    # Features are a few numbers a text, so the join moves no texts.
+    described = docs.select("doc_id", text_features(F.col("text")).alias("features"))
+    rows = scratch.keep(described.join(marked, "doc_id").select("quality", "features", F.xxhash64("doc_id").alias("key")))
+    counts = {0: 0, 1: 0} | {row.quality: row["count"] for row in rows.groupBy("quality").count().collect()}
+    if not counts[0] or not counts[1]:
         return QualityModel(np.zeros(len(features(b""))), -1e-9)
-    weights = fit_pairs(found[1], found[0])
-    scores = np.sort(np.concatenate([found[0], found[1]]) @ weights)
-    place = len(found[0])
-    return QualityModel(weights, float((scores[place - 1] + scores[place]) / 2))
+    weights = fit_pairs(scratch.keep(pair_groups(rows, counts)))
+
+    @F.arrow_udf("double")
+    def raw(found: pa.Array) -> pa.Array:
+        return pa.array([np.array(row) @ weights for row in found.to_pylist()], pa.float64())
+
+    ranked = renumber_rows(rows.select(raw("features").alias("score")), ["score"], "place")
+    beside = ranked.where(F.col("place").between(counts[0] - 1, counts[0]))
+    return QualityModel(weights, beside.agg(F.avg("score")).first()[0])
 
 
 def held_out(id_col: str = "doc_id") -> Column:

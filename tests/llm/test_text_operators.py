@@ -272,6 +272,17 @@ def test_quality_ranks_held_out_texts(spark, empty):
     assert docs.where(blank.score() >= pairwise_quality.CUT).count() == docs.count()
 
 
+def test_quality_learns_from_every_label(spark, monkeypatch):
+    # Made-up words, more labels than fit in a group; one text in 50 is bad and has symbols.
+    monkeypatch.setattr(pairwise_quality, "GROUP_ROWS", 2_000)
+    docs = spark.range(25_000).selectExpr("id AS doc_id", "concat_ws(if(id % 50 = 0, ' # ', ' '), sha2(string(id), 256), "
+                                          "substring(sha2(string(-id), 256), 1, cast(5 + id % 59 AS int)), 'end') AS text")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 50 != 0) AS quality")
+    model = pairwise_quality.fit_quality(docs, labels)
+    found = docs.where(model.score() < pairwise_quality.CUT)
+    assert found.count() == found.where("doc_id % 50 = 0").count() == 500
+
+
 def test_class_model_against_plain_unigrams(docs, empty):
     held = F.col("doc_id") % 4 == 1
     found = by_id(class_ngrams.score_texts(docs, held))
