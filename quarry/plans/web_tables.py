@@ -8,6 +8,7 @@ import csv
 import io
 import sys
 from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,7 +18,7 @@ from quarry.functions.text import trim_whitespace
 from quarry.operators.reshape import columns_by_header
 from quarry.session import work_dir
 from quarry.sources.fetch import fetch_urls
-from quarry.sources.html import (HEADER_ROW, NO_TABLE_ROW, element_text, table_rows,
+from quarry.sources.html import (HEADER_ROW, NO_TABLE_ROW, ROWS_AT_ONCE, element_text, table_rows,
                                  table_status)
 from quarry.sources.tables import read_declared, stage_table
 
@@ -85,8 +86,11 @@ def _csv_records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     csv.field_size_limit(sys.maxsize)
     for batch in batches:
         for text, table, part in batch.itertuples(index=False, name=None):
-            records = list(csv.reader(io.StringIO(text, newline=""), strict=True))[1:]
-            yield pd.DataFrame({"table": table, "part": part, "record_no": range(1, len(records) + 1), "cells": records})
+            records = enumerate(csv.reader(io.StringIO(text, newline=""), strict=True))
+            next(records)  # the header line
+            while some := list(islice(records, ROWS_AT_ONCE)):
+                numbers, cells = zip(*some)
+                yield pd.DataFrame({"table": table, "part": part, "record_no": numbers, "cells": cells})
 
 
 def read_table_csv(spark: SparkSession, folder: str) -> DataFrame:
