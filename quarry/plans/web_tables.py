@@ -71,8 +71,11 @@ def export_table_csv(rows: DataFrame, folder: str, rows_per_file: int = ROWS_PER
         "page_id", "row_no", _csv_line(F.col("headers")).alias("header"), _csv_line(F.col("cells")).alias("line"))
     # The letter keeps folder names from being read back as numbers.
     named = lines.withColumn("table", F.concat(F.lit("t"), F.md5("header")))
-    sizes = named.groupBy("table").agg(F.ceil(F.count("*") / rows_per_file).alias("parts"))
-    parted = named.join(sizes, "table").withColumn("part", F.pmod(F.xxhash64("page_id"), "parts").cast("int"))
+    # Most tables fit in one file; those that do not are few enough to be sent to every task.
+    sizes = named.groupBy("table").agg(F.ceil(F.count("*") / rows_per_file).alias("parts")).where("parts > 1")
+    part = F.pmod(F.xxhash64("page_id"), F.coalesce("parts", F.lit(1))).cast("int")
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // rows_per_file))
+    parted = named.join(F.broadcast(sizes), "table", "left").withColumn("part", part).repartition(tasks, "table", "part")
     # A window group is one file, so its size is bounded.
     in_file = Window.partitionBy("table", "part").orderBy("page_id", "row_no", "line")
     placed = stage_table(parted.withColumn("record_no", F.row_number().over(in_file)), f"{folder}/numbered")

@@ -144,3 +144,13 @@ def test_large_tables_are_handed_on_in_small_batches(spark, monkeypatch):
     assert max(map(len, found)) <= ROWS_AT_ONCE
     rows = pd.concat(found)
     assert [*zip(rows.page_id, rows.row_no)] == [(page, n) for page in (1, 2) for n in range(1, 5_001)]
+
+
+def test_tasks_of_the_csv_export_get_single_files(spark, tmp_path):
+    # 400 made-up pages with the same header: about 20 files, written by many tasks.
+    rows = spark.range(4_000).selectExpr("id div 10 AS page_id", "int(id % 10 + 1) AS row_no", "array('a') AS headers",
+                                         "array(string(id)) AS cells", "false AS ragged")
+    web.export_table_csv(rows, str(tmp_path), rows_per_file=200)
+    tasks = [pq.ParquetFile(path).metadata.num_rows for path in tmp_path.glob("numbered/part-*")]
+    assert sum(tasks) == 4_000 and max(tasks) < 1_500
+    assert web.read_table_csv(spark, str(tmp_path)).count() == 4_000
