@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from quarry.operators.reshape import union_by_name
 from quarry.plans.quotes import CHANGE_COLUMNS, earliest_responses, first_rejection, flatten_responses, same_request
 from quarry.sources.schemas import QUOTE_POLLS
-from quarry.sources.tables import read_if_exists
+from quarry.sources.tables import read_if_exists, spread
 from quarry.streaming.epochs import read_epochs, run_to_end, write_epoch, write_epoch_by
 
 HISTORY_STREAM_COLUMNS = ["response_id", "poll_no", "page_start", "position", "snapshot_time",
@@ -51,17 +51,18 @@ def feed_batch(store: str):
         spark = batch.sparkSession
         # The batch feeds several writes; keep it (and its flattened rows) in memory
         # for the duration of the epoch. Lost blocks are recomputed from the files.
-        checked = batch.withColumn("reason", first_rejection()).persist()
+        # A landed file is often read by one task, but its bodies are decoded by all.
+        checked = spread(batch).withColumn("reason", first_rejection()).persist()
         try:
             usable = checked.where(F.col("reason").isNull())
             earliest = earliest_responses(usable)
             winners = usable.join(earliest, same_request() & (F.col("response_id") == F.col("winner")), "left_semi")
             polls = F.coalesce(F.floor(F.col("poll_no") / POLLS_PER_FOLDER), F.lit(-1))
-            for number, in usable.select(polls).distinct().collect():
-                seen = read_epochs(spark, f"{store}/keys/polls={number}", before=epoch)
-                if seen is not None:
-                    keys = seen.select(F.col("poll_no").alias("of_poll"), F.col("page_start").alias("of_page"))
-                    winners = winners.join(keys, same_request(), "left_anti")
+            folders = [f"{store}/keys/polls={number}" for number, in usable.select(polls).distinct().collect()]
+            seen = [found for folder in folders if (found := read_epochs(spark, folder, before=epoch)) is not None]
+            if seen:
+                keys = union_by_name(*seen).select(F.col("poll_no").alias("of_poll"), F.col("page_start").alias("of_page"))
+                winners = winners.join(keys, same_request(), "left_anti")
             accepted = winners.select(*batch.columns).persist()
             rejected = (checked.where(F.col("reason").isNotNull())
                         .unionByName(usable.join(accepted.select("response_id"), "response_id",

@@ -78,3 +78,15 @@ def test_late_batches_read_no_more_than_early_ones(spark, tmp_path, monkeypatch)
     monkeypatch.setattr(feed, "read_epochs", read)
     feed.close_last_hours(spark, store)
     assert feed.closed_bars(spark, store).count() == 12 * 24
+
+
+def test_the_bodies_of_one_file_are_decoded_by_many_tasks(spark, tmp_path):
+    # Forty made-up responses in a single partition, as a landed file gives them.
+    at = F.timestamp_seconds(F.lit(1_700_000_000) + 60 * F.col("id"))
+    landed = spark.range(40, numPartitions=1).select(
+        F.col("id").alias("response_id"), F.col("id").alias("poll_no"), F.lit(1).alias("page_start"), at.alias("requested_at"),
+        at.alias("landed_at"), F.lit(200).alias("http_status"), F.lit(None).cast("string").alias("error"),
+        F.lit('{"data": [{"name": "A", "quote": {"USD": {"price": 2}}}]}').alias("body"))
+    feed.feed_batch(str(tmp_path))(landed, 0)
+    assert feed.history_table(spark, str(tmp_path)).count() == 40
+    assert len(list(tmp_path.glob("history/epoch=0/part-*"))) > 1
