@@ -25,11 +25,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.reshape import union_by_name
 from quarry.plans.quotes import CHANGE_COLUMNS, earliest_responses, first_rejection, flatten_responses, same_request
 from quarry.sources.schemas import QUOTE_POLLS
 from quarry.sources.tables import read_if_exists, spread
-from quarry.streaming.epochs import read_epochs, run_to_end, write_epoch, write_epoch_by
+from quarry.streaming.epochs import read_epochs, read_groups, run_to_end, write_epoch, write_epoch_by
 
 HISTORY_STREAM_COLUMNS = ["response_id", "poll_no", "page_start", "position", "snapshot_time",
                           "name", "symbol", "rank", "quote_usd_price"] + CHANGE_COLUMNS
@@ -58,10 +57,10 @@ def feed_batch(store: str):
             earliest = earliest_responses(usable)
             winners = usable.join(earliest, same_request() & (F.col("response_id") == F.col("winner")), "left_semi")
             polls = F.coalesce(F.floor(F.col("poll_no") / POLLS_PER_FOLDER), F.lit(-1))
-            folders = [f"{store}/keys/polls={number}" for number, in usable.select(polls).distinct().collect()]
-            seen = [found for folder in folders if (found := read_epochs(spark, folder, before=epoch)) is not None]
-            if seen:
-                keys = union_by_name(*seen).select(F.col("poll_no").alias("of_poll"), F.col("page_start").alias("of_page"))
+            folders = [number for number, in usable.select(polls).distinct().collect()]
+            seen = read_groups(spark, f"{store}/keys", "polls", folders, before=epoch)
+            if seen is not None:
+                keys = seen.select(F.col("poll_no").alias("of_poll"), F.col("page_start").alias("of_page"))
                 winners = winners.join(keys, same_request(), "left_anti")
             accepted = winners.select(*batch.columns).persist()
             rejected = (checked.where(F.col("reason").isNotNull())
@@ -130,14 +129,14 @@ def emit_closed_hours(spark: SparkSession, store: str, epoch: int, latest: int |
     before = None if earlier is None else earlier.first()[0]
     now = max((time for time in (before, latest) if time is not None), default=None)
     write_epoch(spark.createDataFrame([(now,)], "latest long").coalesce(1), f"{store}/latest", epoch)
-    partials: list[DataFrame] = []
+    partials = None
     if before is None and now is not None:
-        partials = [read_epochs(spark, f"{store}/partials", up_to=epoch)]
+        partials = read_epochs(spark, f"{store}/partials", up_to=epoch)
     elif now != before:
         days = range((before - _OPEN) // _DAY, (now - _OPEN) // _DAY + 1)
-        partials = [found for day in days if (found := read_epochs(spark, f"{store}/partials/day={day}", up_to=epoch)) is not None]
+        partials = read_groups(spark, f"{store}/partials", "day", days, up_to=epoch)
     closing = _last_change().between(F.lit(before or 0) + 1, F.lit(now or 0))
-    closed = merge_bars(union_by_name(*partials).where(closing)) if partials else spark.createDataFrame([], BAR_COLUMNS)
+    closed = spark.createDataFrame([], BAR_COLUMNS) if partials is None else merge_bars(partials.where(closing))
     write_epoch(closed, f"{store}/closed_bars", epoch)
 
 

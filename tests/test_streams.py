@@ -90,3 +90,26 @@ def test_the_bodies_of_one_file_are_decoded_by_many_tasks(spark, tmp_path):
     feed.feed_batch(str(tmp_path))(landed, 0)
     assert feed.history_table(spark, str(tmp_path)).count() == 40
     assert len(list(tmp_path.glob("history/epoch=0/part-*"))) > 1
+
+
+def test_a_batch_opens_all_folders_of_its_rows_at_once(spark, tmp_path, monkeypatch):
+    # Two made-up batches of thirty days; the second one answers every request of the first one again, and some more.
+    at = F.timestamp_seconds(F.lit(86400 * 20000) + 21600 * F.col("id"))
+    landed = lambda start, end, shift: spark.range(start, end).select(
+        (F.col("id") + shift).alias("response_id"), (250 * F.col("id")).alias("poll_no"), F.lit(1).alias("page_start"), at.alias("requested_at"),
+        at.alias("landed_at"), F.lit(200).alias("http_status"), F.lit(None).cast("string").alias("error"),
+        F.lit('{"data": [{"name": "A", "quote": {"USD": {"price": 2}}}]}').alias("body"))
+    reads, read = [], feed.read_if_exists
+
+    def counted(session, path, **options):
+        reads.append(path)
+        return read(session, path, **options)
+
+    monkeypatch.setattr(feed, "read_if_exists", counted)
+    monkeypatch.setattr("quarry.streaming.epochs.read_if_exists", counted)
+    feed.feed_batch(str(tmp_path))(landed(0, 120, 0), 0)
+    feed.feed_batch(str(tmp_path))(landed(0, 240, 1000), 1)
+    assert len(reads) <= 6
+    assert feed.history_table(spark, str(tmp_path)).count() == 240
+    assert spark.read.parquet(str(tmp_path / "quarantine")).where("epoch = 1").count() == 120
+    assert all(len(list(folder.glob("epoch=0/part-*"))) <= 1 for folder in tmp_path.glob("keys/polls=*"))
