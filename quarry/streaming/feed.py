@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from quarry.plans.quotes import CHANGE_COLUMNS, earliest_responses, first_rejection, flatten_responses, same_request
 from quarry.sources.schemas import QUOTE_POLLS
-from quarry.sources.tables import read_if_exists, spread
+from quarry.sources.tables import read_if_exists
 from quarry.streaming.epochs import read_epochs, read_groups, run_to_end, write_epoch, write_epoch_by
 
 HISTORY_STREAM_COLUMNS = ["response_id", "poll_no", "page_start", "position", "snapshot_time",
@@ -50,8 +50,8 @@ def feed_batch(store: str):
         spark = batch.sparkSession
         # The batch feeds several writes; keep it (and its flattened rows) in memory
         # for the duration of the epoch. Lost blocks are recomputed from the files.
-        # A landed file is often read by one task, but its bodies are decoded by all.
-        checked = spread(batch).withColumn("reason", first_rejection()).persist()
+        # A landed file is often read by one task, even if Spark plans more for its size, but its bodies are decoded by all.
+        checked = batch.repartition(spark.sparkContext.defaultParallelism).withColumn("reason", first_rejection()).persist()
         try:
             usable = checked.where(F.col("reason").isNull())
             earliest = earliest_responses(usable)

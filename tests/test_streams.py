@@ -113,3 +113,15 @@ def test_a_batch_opens_all_folders_of_its_rows_at_once(spark, tmp_path, monkeypa
     assert feed.history_table(spark, str(tmp_path)).count() == 240
     assert spark.read.parquet(str(tmp_path / "quarantine")).where("epoch = 1").count() == 120
     assert all(len(list(folder.glob("epoch=0/part-*"))) <= 1 for folder in tmp_path.glob("keys/polls=*"))
+
+
+def test_bodies_are_decoded_by_many_tasks_when_most_partitions_are_empty(spark, tmp_path):
+    # Forty made-up responses in the first of 32 partitions, as a landed file with a single row group gives them.
+    at = F.timestamp_seconds(F.lit(1_700_000_000) + 60 * F.col("id"))
+    landed = spark.range(0, 3200, numPartitions=32).where("id < 40").select(
+        F.col("id").alias("response_id"), F.col("id").alias("poll_no"), F.lit(1).alias("page_start"), at.alias("requested_at"),
+        at.alias("landed_at"), F.lit(200).alias("http_status"), F.lit(None).cast("string").alias("error"),
+        F.lit('{"data": [{"name": "A", "quote": {"USD": {"price": 2}}}]}').alias("body"))
+    feed.feed_batch(str(tmp_path))(landed, 0)
+    assert feed.history_table(spark, str(tmp_path)).count() == 40
+    assert len(list(tmp_path.glob("history/epoch=0/part-*"))) > 1
