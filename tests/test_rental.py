@@ -1,9 +1,11 @@
 import datetime as dt
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from quarry.plans import rental
+from quarry.sources import joined
 from quarry.sources.publishing import current_version, read_published
 from tests.compare import assert_same_rows
 from tests.conftest import duck, tables_dir
@@ -168,3 +170,32 @@ def test_a_delivery_of_one_large_listing_is_written_by_many_tasks(spark, tmp_pat
     assert abs(found.pop("date") - 300) <= 30 and found == {"zipcode": 1, "bedrooms": 1, "id": 1}
     files = spark.read.parquet(f"{tmp_path}/extract").groupBy(F.input_file_name()).count().collect()
     assert sum(r["count"] for r in files) == 20_000 and max(r["count"] for r in files) < 6_000
+
+
+def test_the_extract_holds_each_text_of_a_file_once(spark, tmp_path):
+    # 12,000 made-up listings with different descriptions of 1,280 characters and 10 nights each.
+    text = F.concat(*[F.sha2(F.concat("id", F.lit(f" {k}")), 256) for k in range(20)])
+    listings = spark.range(12_000).select("id", F.col("id").alias("price"), text.alias("description"))
+    nights = spark.range(120_000, numPartitions=4).selectExpr("id % 12000 AS listing_id", "date'2016-01-04' AS date", "'t' AS available", "id AS price")
+    extract = rental.store_extract(listings, nights, str(tmp_path / "extract"))
+    assert extract.where(F.length("description") == 1_280).count() == 120_000
+    files = [pq.ParquetFile(path).metadata for path in (tmp_path / "extract").glob("part-*")]
+    stored = sum(m.row_group(k).column(2).total_uncompressed_size for m in files for k in range(m.num_row_groups))
+    assert stored < 1.5 * 12_000 * 1_280
+
+
+def test_a_stored_join_replaces_the_last_one(spark, tmp_path, monkeypatch):
+    # Made-up listings: one id twice, one without nights, one NULL; nights repeat, and some have no listing.
+    listings = spark.createDataFrame([(1, 10, "a"), (1, 11, None), (2, 20, "a"), (3, 30, ""), (None, 40, "b")], "id long, price long, name string")
+    nights = spark.createDataFrame([(key, dt.date(2016, 1, 4), free, 5) for key, free in [(1, "t"), (1, "t"), (2, None), (9, "t"), (None, "f")]],
+                                   "listing_id long, date date, available string, price long")
+    path, rows = str(tmp_path / "extract"), lambda df: sorted(map(tuple, df.collect()), key=repr)
+    expected = rows(rental.join_listings_calendar(listings, nights))
+    assert len(expected) == 5
+    for _ in range(2):
+        assert rows(rental.store_extract(listings, nights, path)) == expected == rows(spark.read.parquet(path))
+    monkeypatch.setattr(joined, "_is_open_to_tasks", lambda path: False)
+    assert rows(rental.store_extract(listings, nights, path)) == expected
+    monkeypatch.undo()
+    none = rental.store_extract(listings, nights.where("listing_id = 9"), path)
+    assert none.count() == 0 and none.columns == rental.join_listings_calendar(listings, nights).columns
