@@ -199,3 +199,10 @@ def test_a_stored_join_replaces_the_last_one(spark, tmp_path, monkeypatch):
     monkeypatch.undo()
     none = rental.store_extract(listings, nights.where("listing_id = 9"), path)
     assert none.count() == 0 and none.columns == rental.join_listings_calendar(listings, nights).columns
+
+
+def test_a_task_gets_only_its_own_rows(spark):
+    keys = spark.range(2_000).selectExpr("nullif(id, 7) AS id")
+    dealt = joined._deal_to_tasks(keys, F.hash("id"), 40).select("id", "__task", F.spark_partition_id().alias("partition")).collect()
+    assert len(dealt) == 2_000 and {r["__task"] for r in dealt} == set(range(40))
+    assert all(r["partition"] == r["__task"] for r in dealt)
