@@ -206,3 +206,21 @@ def test_a_task_gets_only_its_own_rows(spark):
     dealt = joined._deal_to_tasks(keys, F.hash("id"), 40).select("id", "__task", F.spark_partition_id().alias("partition")).collect()
     assert len(dealt) == 2_000 and {r["__task"] for r in dealt} == set(range(40))
     assert all(r["partition"] == r["__task"] for r in dealt)
+
+
+def test_nights_in_small_files_are_read_by_many_tasks(spark, tmp_path, monkeypatch):
+    # 24 made-up files of 1,000 nights; by size alone, each core would read several of them.
+    monkeypatch.setattr(rental, "NIGHTS_PER_TASK", 250)
+    spark.range(24_000, numPartitions=24).selectExpr(
+        "id % 9 AS listing_id", "date'2016-01-04' AS date", "'t' AS available", "id AS price").write.parquet(str(tmp_path / "nights"))
+    before, context = spark.conf.get("spark.sql.files.minPartitionNum", None), spark.sparkContext
+    context.setJobGroup("small files", "the extract of small files")
+    try:
+        extract = rental.store_extract(spark.range(9).selectExpr("id", "id AS price"), spark.read.parquet(str(tmp_path / "nights")), str(tmp_path / "extract"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert extract.count() == 24_000
+    status = context.statusTracker()
+    stages = {stage for job in status.getJobIdsForGroup("small files") for stage in status.getJobInfo(job).stageIds}
+    assert 24 in [info.numTasks for info in map(status.getStageInfo, stages) if info]
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) == before
