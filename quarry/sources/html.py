company_table_build: read plain HTML markup in runs

Symptom: Most of the CPU time went to Python tasks that parse the pages.
Evidence: The profile showed the standard parser splitting the attributes of every tag, counting lines and making several calls a tag, though only tag names and text are used.
Fix: Plain tags and the text between them are read in one loop with one pattern. The standard parser still reads everything else, so the element trees stay the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 919 -> 570 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 50 -> 31 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4267 -> 2622 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.23 -> 4.23 GB, longest task 122 -> 78 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 799 -> 563 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 44 -> 32 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -10,7 +10,9 @@ and style content is text, never markup; entities are decoded.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from html import unescape
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -21,6 +23,12 @@ from quarry.sources.tables import spread
 VOID_TAGS = frozenset({"area", "base", "br", "col", "embed", "hr", "img", "input", "link",
                        "meta", "param", "source", "track", "wbr"})
 
+# Elements whose content may be text without markup, depending on the version of ``html.parser``.
+TEXT_ONLY_TAGS = frozenset({"iframe", "noembed", "noframes", "noscript", "plaintext", "script", "style", "textarea", "title", "xmp"})
+
+# An end tag, or a start tag with plainly quoted attributes, and the text up to the next tag.
+_PLAIN_MARKUP = re.compile(r'<(?:/([a-z][a-z0-9]*)|([a-z][a-z0-9]*)(?: [a-z][a-z-]*="[^"]*")*)>(?:([^<]+)(?=<))?')
+
 
 class Node:
     __slots__ = ("tag", "children", "order")
@@ -64,6 +72,20 @@ class _TreeBuilder(HTMLParser):
         self.target: Node | None = None
         self.done = False
 
+    def parse_starttag(self, i):
+        """Read plain markup from here on as one run, without its attributes; the standard parser reads all other tags."""
+        start = i
+        while (found := _PLAIN_MARKUP.match(self.rawdata, i)) and found[2] not in TEXT_ONLY_TAGS:
+            ended, started, text = found.groups()
+            if started:
+                self.handle_starttag(started, ())
+            else:
+                self.handle_endtag(ended)
+            if text:
+                self.handle_data(unescape(text))
+            i = found.end()
+        return i if i > start else super().parse_starttag(i)
+
     def handle_starttag(self, tag, attrs):
         node = Node(tag, self.count)
         self.count += 1

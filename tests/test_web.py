@@ -1,10 +1,11 @@
 import csv
+from html.parser import HTMLParser
 
 import pandas as pd
 import pyarrow.parquet as pq
 
 from quarry.plans import web_tables as web
-from quarry.sources.html import ROWS_AT_ONCE, element_texts, first_table_rows, table_rows
+from quarry.sources.html import ROWS_AT_ONCE, element_texts, first_table_rows, parse_html, table_rows
 
 # Made-up page: a decoy table in a script, two real tables, entities, a short row.
 PAGE = """<html><head><script>var t = "<table><tr><td>x</td></tr></table>";</script></head>
@@ -154,3 +155,24 @@ def test_tasks_of_the_csv_export_get_single_files(spark, tmp_path):
     tasks = [pq.ParquetFile(path).metadata.num_rows for path in tmp_path.glob("numbered/part-*")]
     assert sum(tasks) == 4_000 and max(tasks) < 1_500
     assert web.read_table_csv(spark, str(tmp_path)).count() == 4_000
+
+
+def test_plain_markup_is_read_without_its_attributes(monkeypatch):
+    # Made-up page with 1,000 plain rows; only its script and its unquoted attribute need the standard rules.
+    read, standard = [], HTMLParser.parse_starttag
+    monkeypatch.setattr(HTMLParser, "parse_starttag", lambda self, i: read.append(i) or standard(self, i))
+    rows = "".join(f'<tr><td class="n">{n}</td><td>a &amp; b<br></td></tr>' for n in range(1_000))
+    page = f"<script>x = '<table>';</script><table border=1><tr><th>N</th><th>T</th></tr>{rows}</table>"
+    headers, found = first_table_rows(page)
+    assert headers == ["N", "T"] and found == [[str(n), "a & b"] for n in range(1_000)]
+    assert len(read) < 20  # a tag cut by the end of a chunk is tried once more
+
+
+def test_odd_markup_gives_the_standard_tree():
+    # Deliberately corrupted markup, made up for the test, with the expected cells of its second row.
+    cells = {"<td a=\"x>y\">1</td a=\"x>y\">": ["1"], "<TD>1</Td><td/>2": ["1", ""], "<td>a < b &lt;c&gt;": ["a < b <c>"],
+             "<td>1<!-- <td>2</td> --></td>": ["1"], "<td><style><td>x</td></style>1": ["<td>x</td>1"], "<td a='\"'>1<td b=2>2": ["12", "2"],
+             "<td>&am": ["&am"], "": []}
+    for markup, expected in cells.items():
+        assert first_table_rows(f"<table><tr><th>h</th></tr><tr>{markup}</table>")[1] == [expected], markup
+    assert parse_html("<p>cut <b").text() == "cut <b"
