company_table_build: keep generated methods small enough to be compiled

Symptom: Writing the typed table took several times the JVM time of cleaning its texts.
Evidence: Spark put all columns into one method of 8,809 bytes, and the JVM only interprets methods above 8,000. Over the same 605,000 rows, the table took 58 CPU seconds; text cleaning alone stayed below the limit and took about 10.
Fix: While its tables are written, Spark's limit for generated methods is 8,000 bytes, so it splits larger ones. The session's own setting is put back afterwards.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 919 -> 570 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 50 -> 31 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4267 -> 2622 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.23 -> 4.23 GB, longest task 122 -> 78 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 799 -> 563 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 44 -> 32 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import trim_whitespace
 from quarry.operators.reshape import columns_by_header
-from quarry.session import work_dir
+from quarry.session import session_setting, work_dir
 from quarry.sources.fetch import fetch_urls
 from quarry.sources.html import (HEADER_ROW, NO_TABLE_ROW, ROWS_AT_ONCE, element_text, table_rows,
                                  table_status)
@@ -151,6 +151,10 @@ COMPANY_HEADERS = {"position": "Position", "company": "Company", "sector": "Sect
 COMPANY_NUMBERS = {"position": ("bigint", ""), "turnover_m": ("double", r"(\.[0-9]+)?"),
                    "change_pct": ("double", r"(\.[0-9]+)?"), "staff": ("bigint", "")}
 
+# The JVM only interprets methods with more bytes. All columns of the company table in one method exceed that, so Spark
+# is told to split them.
+COMPILED_BYTES = 8_000
+
 
 def company_rows(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The typed company table of extracted table rows, and the cells that should be numbers but are not.
@@ -181,8 +185,9 @@ def company_table_build(spark: SparkSession, tables_dir: str, out_dir: str | Non
     """One typed table from the company tables of all fetched pages, with a quarantine for unreadable numbers."""
     target = out_dir or work_dir(spark, "company_table")
     companies, rejected = company_rows(extracted_rows(_pages(spark, tables_dir)))
-    stage_table(rejected, f"{target}/unreadable_cells")
-    return stage_table(companies, f"{target}/companies")
+    with session_setting(spark, "spark.sql.codegen.hugeMethodLimit", COMPILED_BYTES):
+        stage_table(rejected, f"{target}/unreadable_cells")
+        return stage_table(companies, f"{target}/companies")
 
 
 def web_element_text(spark: SparkSession, tables_dir: str, tags: list[str] | None = None) -> DataFrame:

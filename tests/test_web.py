@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 
 from quarry.plans import web_tables as web
 from quarry.sources.html import ROWS_AT_ONCE, element_texts, first_table_rows, parse_html, table_rows
+from tests.conftest import tables_dir
 
 # Made-up page: a decoy table in a script, two real tables, entities, a short row.
 PAGE = """<html><head><script>var t = "<table><tr><td>x</td></tr></table>";</script></head>
@@ -176,3 +177,17 @@ def test_odd_markup_gives_the_standard_tree():
     for markup, expected in cells.items():
         assert first_table_rows(f"<table><tr><th>h</th></tr><tr>{markup}</table>")[1] == [expected], markup
     assert parse_html("<p>cut <b").text() == "cut <b"
+
+
+def test_the_company_table_is_written_by_compiled_methods(spark, tmp_path, monkeypatch):
+    name, limits, stage = "spark.sql.codegen.hugeMethodLimit", {}, web.stage_table
+    limit = lambda: int(spark.conf.get(name))
+    before = limit()
+    monkeypatch.setattr(web, "stage_table", lambda df, path: limits.update({path: limit()}) or stage(df, path))
+    # Made-up page; the number of staff is not readable.
+    page = "<table><tr><th>Company</th><th>Staff</th></tr><tr><td>A</td><td>n/a</td></tr></table>"
+    spark.createDataFrame([(1, "https://example.test/a", None, 200, "text/html", page)],
+                          web.read_declared(spark, tables_dir("sf0.001"), "fetched_pages").schema).write.parquet(str(tmp_path / "fetched_pages.parquet"))
+    table = web.company_table_build(spark, str(tmp_path), str(tmp_path))
+    assert [(r.company, r.staff) for r in table.collect()] == [("A", None)]
+    assert limits[f"{tmp_path}/companies"] == limits[f"{tmp_path}/unreadable_cells"] == 8_000 and limit() == before
